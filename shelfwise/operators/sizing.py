@@ -1,0 +1,23 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only when it is proven small: either its size is bounded by a
+parameter (a hash width, a class count) or it is counted first. Beyond the bound
+the plan is left to a shuffled join, which adaptive execution may still turn
+into a broadcast at run time from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count stops early: only ``max_rows + 1`` rows are ever counted.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
