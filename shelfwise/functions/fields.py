@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 CONTROL_OR_SPACE = r"[\x00-\x20]"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
+DECIMAL_PATTERN = "^" + NUMBER + r"\z"
 
 
 def _quote(separator: str) -> str:

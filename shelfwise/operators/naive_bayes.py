@@ -119,8 +119,10 @@ class LabelledNaiveBayes:
 
 def fit_naive_bayes(rows: DataFrame, width: int, smoothing: float = 1.0) -> LabelledNaiveBayes:
     """Fit multinomial naive Bayes on ``label, indices, values`` rows of a fixed ``width``."""
-    sums = feature_sums(rows)
-    counts = class_counts(rows)
+    # The sufficient statistics are at most classes x width rows: keep them while
+    # the estimator makes its passes, instead of re-deriving them from the rows.
+    sums = feature_sums(rows).persist()
+    counts = class_counts(rows).persist()
     labels = sorted(r["label"] for r in counts.select("label").collect())
     index_of = F.array_position(F.array(*[F.lit(float(x)) for x in labels]), F.col("label")) - 1
 
@@ -150,4 +152,6 @@ def fit_naive_bayes(rows: DataFrame, width: int, smoothing: float = 1.0) -> Labe
         weightCol="weight",
     )
     model = estimator.fit(compact)
+    sums.unpersist()
+    counts.unpersist()
     return LabelledNaiveBayes(model, [float(x) for x in labels], width)

@@ -16,32 +16,35 @@ UNKNOWN_LABEL = 9999.0
 _FEATURE_PATTERN = r"^[0-9]+:[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
+def _feature_state(acc, item):
+    """Fold step over feature items: remembers a malformed item, an out-of-order index and the last index."""
+    idx = F.substring_index(item, ":", 1).try_cast("int")
+    ok = item.rlike(_FEATURE_PATTERN) & F.coalesce(idx >= 1, F.lit(False))
+    return F.struct(
+        (acc["bad"] | ~ok).alias("bad"),
+        (acc["unordered"] | (ok & acc["prev"].isNotNull() & (idx <= acc["prev"]))).alias("unordered"),
+        F.when(ok, idx).otherwise(acc["prev"]).alias("prev"),
+    )
+
+
 def parse_libsvm_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``reason`` (null when valid), ``label``, ``indices`` (1-based) and ``values``."""
+    """Add ``reason`` (null when valid), ``label``, ``indices`` (1-based) and ``values``.
+
+    All feature checks are one fold over the items, so the item list is read once
+    per check however the optimizer rearranges the filter.
+    """
     stripped = F.regexp_replace(F.col(line_col), r"^ +| +\z", "")
     staged = lines.withColumn("_s", stripped).withColumn(
         "_items", F.when(F.col("_s") == "", F.array().cast("array<string>")).otherwise(F.split("_s", " ", -1))
     )
     staged = staged.withColumn("_feats", F.slice("_items", 2, F.greatest(F.size("_items") - 1, F.lit(0))))
-    staged = staged.withColumn(
-        "_idx", F.transform("_feats", lambda x: F.substring_index(x, ":", 1).try_cast("int"))
-    )
-    feature_ok = F.forall(
-        F.arrays_zip(F.col("_feats"), F.col("_idx")),
-        lambda p: p["_feats"].rlike(_FEATURE_PATTERN) & F.coalesce(p["_idx"] >= 1, F.lit(False)),
-    )
-    # Neighbouring indices are compared by zipping two shifted slices, so the lambda
-    # reads only its own arguments and stays linear even if Catalyst inlines ``_idx``.
-    pairs = F.greatest(F.size("_idx") - 1, F.lit(0))
-    ordered = F.forall(
-        F.arrays_zip(F.slice("_idx", 1, pairs).alias("a"), F.slice("_idx", 2, pairs).alias("b")),
-        lambda p: p["b"] > p["a"],
-    )
+    init = F.struct(F.lit(False).alias("bad"), F.lit(False).alias("unordered"), F.lit(None).cast("int").alias("prev"))
+    state = F.aggregate("_feats", init, _feature_state)
     reason = (
         F.when(F.col("_s") == "", F.lit("blank"))
-        .when(~F.get(F.col("_items"), 0).rlike(DECIMAL_PATTERN), F.lit("bad_label"))
-        .when(~feature_ok, F.lit("bad_feature"))
-        .when(~ordered, F.lit("unordered"))
+        .when(~F.coalesce(F.get(F.col("_items"), 0).rlike(DECIMAL_PATTERN), F.lit(False)), F.lit("bad_label"))
+        .when(state["bad"], F.lit("bad_feature"))
+        .when(state["unordered"], F.lit("unordered"))
     )
     staged = staged.withColumn("reason", reason)
     valid = F.col("reason").isNull()
@@ -49,7 +52,7 @@ def parse_libsvm_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         *[F.col(c) for c in lines.columns],
         "reason",
         F.when(valid, F.get(F.col("_items"), 0).cast("double")).alias("label"),
-        F.when(valid, F.col("_idx")).alias("indices"),
+        F.when(valid, F.transform("_feats", lambda x: F.substring_index(x, ":", 1).cast("int"))).alias("indices"),
         F.when(
             valid, F.transform("_feats", lambda x: F.substring_index(x, ":", -1).cast("double"))
         ).alias("values"),
