@@ -10,51 +10,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.fields import DECIMAL_PATTERN
+from shelfwise.functions.fields import DECIMAL_PATTERN, NUMBER
 
 UNKNOWN_LABEL = 9999.0
-_FEATURE_PATTERN = r"^[0-9]+:[+-]?[0-9]+(\.[0-9]+)?\z"
-
-
-def _feature_state(acc, item):
-    """Fold step over feature items: remembers a malformed item, an out-of-order index and the last index."""
-    idx = F.substring_index(item, ":", 1).try_cast("int")
-    ok = item.rlike(_FEATURE_PATTERN) & F.coalesce(idx >= 1, F.lit(False))
-    return F.struct(
-        (acc["bad"] | ~ok).alias("bad"),
-        (acc["unordered"] | (ok & acc["prev"].isNotNull() & (idx <= acc["prev"]))).alias("unordered"),
-        F.when(ok, idx).otherwise(acc["prev"]).alias("prev"),
-    )
+# One well-formed feature item with i >= 1, preceded by its single space and
+# followed by another space or the end of the line.
+_ITEM_PATTERN = " 0*[1-9][0-9]*:" + NUMBER + "(?= |\\z)"
 
 
 def parse_libsvm_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``reason`` (null when valid), ``label``, ``indices`` (1-based) and ``values``.
 
-    All feature checks are one fold over the items, so the item list is read once
-    per check however the optimizer rearranges the filter.
+    Validation is a handful of generated expressions with no lambdas: the feature
+    part is well formed when deleting every well-formed item leaves nothing (short
+    matches, so very long lines cost linear time), indices and values are extracted
+    by pattern and cast as arrays, and "strictly increasing" is "sorted and distinct".
     """
-    stripped = F.regexp_replace(F.col(line_col), r"^ +| +\z", "")
-    staged = lines.withColumn("_s", stripped).withColumn(
-        "_items", F.when(F.col("_s") == "", F.array().cast("array<string>")).otherwise(F.split("_s", " ", -1))
-    )
-    staged = staged.withColumn("_feats", F.slice("_items", 2, F.greatest(F.size("_items") - 1, F.lit(0))))
-    init = F.struct(F.lit(False).alias("bad"), F.lit(False).alias("unordered"), F.lit(None).cast("int").alias("prev"))
-    state = F.aggregate("_feats", init, _feature_state)
+    s = F.regexp_replace(F.col(line_col), r"^ +| +\z", "")
+    staged = lines.withColumn("_s", s)
+    idx = F.regexp_extract_all(F.col("_s"), F.lit(" ([0-9]+):"), 1).try_cast("array<int>")
+    staged = staged.withColumn("_idx", idx)
+    rest = F.substring(F.col("_s"), F.length(F.substring_index(F.col("_s"), " ", 1)) + 1, 1 << 30)
+    ordered = (F.array_sort("_idx") == F.col("_idx")) & (F.size(F.array_distinct("_idx")) == F.size("_idx"))
     reason = (
         F.when(F.col("_s") == "", F.lit("blank"))
-        .when(~F.coalesce(F.get(F.col("_items"), 0).rlike(DECIMAL_PATTERN), F.lit(False)), F.lit("bad_label"))
-        .when(state["bad"], F.lit("bad_feature"))
-        .when(state["unordered"], F.lit("unordered"))
+        .when(~F.substring_index(F.col("_s"), " ", 1).rlike(DECIMAL_PATTERN), F.lit("bad_label"))
+        .when((F.regexp_replace(rest, _ITEM_PATTERN, "") != "") | F.col("_idx").isNull(), F.lit("bad_feature"))
+        .when(~ordered, F.lit("unordered"))
     )
     staged = staged.withColumn("reason", reason)
     valid = F.col("reason").isNull()
     return staged.select(
         *[F.col(c) for c in lines.columns],
         "reason",
-        F.when(valid, F.get(F.col("_items"), 0).cast("double")).alias("label"),
-        F.when(valid, F.transform("_feats", lambda x: F.substring_index(x, ":", 1).cast("int"))).alias("indices"),
+        F.when(valid, F.substring_index(F.col("_s"), " ", 1).cast("double")).alias("label"),
+        F.when(valid, F.col("_idx")).alias("indices"),
         F.when(
-            valid, F.transform("_feats", lambda x: F.substring_index(x, ":", -1).cast("double"))
+            valid, F.regexp_extract_all(F.col("_s"), F.lit(":([^ ]+)"), 1).cast("array<double>")
         ).alias("values"),
     )
 
