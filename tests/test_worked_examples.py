@@ -30,6 +30,7 @@ from shelfwise.sources.chapters import chapter_records
 from shelfwise.sources.libsvm import parse_libsvm_lines
 from shelfwise.sources.text_sink import binary_libsvm_line
 
+# Census lines made up for the test.
 GOOD = "41, Private, 120000, Masters, 14, Divorced, Sales, Unmarried, White, Female, 0, 0, 45, Canada, <=50K"
 UNKNOWN = "52, ?, 98000, Doctorate, 16, Widowed, ?, Not-in-family, Other, Male, 5000, 0, 60, ?, >50K"
 
