@@ -129,3 +129,11 @@ def test_exports_read_back(spark, data_dir, tmp_path):
     books.word_corpus_export(spark, sf, out_dir=corpus_out, single_file=True)
     parts = [p for p in os.listdir(os.path.join(corpus_out, "corpus")) if p.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_document_language_accuracy(spark, data_dir):
+    from shelfwise.plans.documents import document_language_nb
+
+    rows = document_language_nb(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert sum(r["n_test"] for r in rows) == 422
+    assert sum(r["n_correct"] for r in rows) == 418
