@@ -39,19 +39,28 @@ def predict_logistic(model: LogisticRegressionModel, rows: DataFrame, width: int
 
 
 def coefficient_rows(model: LogisticRegressionModel) -> DataFrame:
-    """``label, idx (1-based), weight`` for every non-zero coefficient, read from the model on the JVM."""
+    """``label, idx (1-based), weight`` for every non-zero coefficient.
+
+    The matrix is the fitted model itself (classes x width, already on the
+    driver); it is turned into rows in one vectorised step and shipped with Arrow.
+    """
+    import numpy as np
+    import pandas as pd
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    matrix = model.coefficientMatrix
-    rows = []
-    if model.numClasses == 2 and matrix.numRows == 1:
-        classes = [1.0]
+    dense = model.coefficientMatrix.toArray()
+    if dense.shape[0] == 1:
+        classes = np.array([1.0])
     else:
-        classes = [float(k) for k in range(matrix.numRows)]
-    dense = matrix.toArray()
-    for r, label in enumerate(classes):
-        row = dense[r]
-        for j in row.nonzero()[0]:
-            rows.append((label, int(j) + 1, float(row[j])))
-    return spark.createDataFrame(rows, "label double, idx int, weight double")
+        classes = np.arange(dense.shape[0], dtype="float64")
+    r, j = np.nonzero(dense)
+    frame = pd.DataFrame(
+        {"label": classes[r], "idx": (j + 1).astype("int32"), "weight": dense[r, j].astype("float64")}
+    )
+    previous = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    try:
+        return spark.createDataFrame(frame, "label double, idx int, weight double")
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", previous)
