@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import sequence_packing, token_shards
+from shelfwise.llm import balanced_shards, line_runs, sequence_packing, token_shards
 from shelfwise.llm.scratch import new_folder
 from shelfwise.session import read_table
 
@@ -38,3 +38,26 @@ def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 2,048 tokens; one row per piece of a document."""
     packed = sequence_packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the lines that ten or more documents share and fingerprint what each document keeps."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_runs.drop_common_lines(docs, min_documents=10).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all documents into eight shards of nearly equal bytes, words and rows."""
+    placed = balanced_shards.assign_shards(read_table(spark, folder, "documents"), 8)
+    return placed.select(
+        "doc_id",
+        F.col("n_bytes").alias("size"),
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "n_tokens",
+    )
