@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import balanced_shards, line_runs, sequence_packing, token_shards
+from shelfwise.llm import balanced_shards, line_runs, quality_cascade, sequence_packing, token_shards
 from shelfwise.llm.scratch import new_folder
 from shelfwise.session import read_table
 
@@ -61,3 +61,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "n_tokens",
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents and judge them, first by length and repetition, then by the rule cascade."""
+    docs = read_table(spark, folder, "documents")
+    rules = quality_cascade.rule_order(docs, quality_cascade.RULES)
+    judged = quality_cascade.judge(F.coalesce("text", F.lit("")), rules)
+    return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.*")
