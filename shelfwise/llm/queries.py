@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import balanced_shards, line_runs, quality_cascade, sequence_packing, token_shards
+from shelfwise.llm import balanced_shards, line_runs, quality_cascade, sequence_packing, token_shards, url_cascade
 from shelfwise.llm.scratch import new_folder
 from shelfwise.session import read_table
 
@@ -69,3 +69,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_cascade.rule_order(docs, quality_cascade.RULES)
     judged = quality_cascade.judge(F.coalesce("text", F.lit("")), rules)
     return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.*")
+
+
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL; the longest rule that fits decides."""
+    return url_cascade.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
