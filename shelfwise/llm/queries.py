@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import balanced_shards, line_runs, quality_cascade, sequence_packing, token_shards, url_cascade
+from shelfwise.llm import (
+    balanced_shards,
+    line_runs,
+    quality_cascade,
+    sequence_packing,
+    token_shards,
+    url_cascade,
+    vector_search,
+)
 from shelfwise.llm.scratch import new_folder
 from shelfwise.session import read_table
 
@@ -83,3 +91,10 @@ URL_RULES = {
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL; the longest rule that fits decides."""
     return url_cascade.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, in 1/256 steps."""
+    rows = read_table(spark, folder, "embeddings").where(vector_search.is_finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return vector_search.top_products(rows.select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0, 5)
