@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import (
     balanced_shards,
     line_runs,
+    near_duplicates,
     quality_cascade,
     sequence_packing,
     token_shards,
@@ -98,3 +99,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "embeddings").where(vector_search.is_finite(F.col("embedding")))
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return vector_search.top_products(rows.select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 80 % of their two-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return near_duplicates.near_duplicates(docs, shingle_words=2, percent=80)
