@@ -10,9 +10,11 @@ smallest hashes. Documents with equal sets form a class, and one of each class g
   the union; the part of them found in both estimates the similarity.
 * **Check.** Pairs that may reach the threshold are compared on their full shingle sets.
 
-Lists are first joined as stars: all members are compared with one leader. Only members that
-this leaves in different components are then compared with each other, so that a group of n
-copies costs about n comparisons.
+Lists are first joined as stars: all members are compared with one leader, the one with most
+hashes in common with others. A member that this leaves outside the largest component of a
+list still has to meet the rest of the list. Documents that share hashes lie together in
+blocks, and such a member is sent to each block once and checked there against all of it. So
+a group of n copies costs about n comparisons, and no pairs are written out but links.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from shelfwise.llm.scratch import new_folder, written
 from shelfwise.llm.text_hashes import shingle_sets
 
 SKETCH = 64
+_BLOCK = 256  # members of a block
+_ASKERS = 4096  # documents that meet a block in one task
 _SIGMAS = 4  # a pair at the threshold is missed if its sketches are this far off
 _SKETCHED = "key bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
 
@@ -86,7 +90,7 @@ def _similar(size: int, percent: int) -> Callable[[Column, Column], Column]:
 
 
 def _rare_entries(classes: DataFrame, percent: int, least: float) -> DataFrame:
-    """``hash``, ``node`` and ``n_shingles`` for the rarest retained hashes of each class.
+    """``hash``, ``node``, ``n_shingles`` and ``n_common`` for the rarest retained hashes of each class.
 
     Sketches of similar documents share at least ``shared`` hashes. So if each document leaves out
     all but ``shared - 1`` of its hashes, rarest first, both still keep one in common. Hashes
@@ -100,11 +104,47 @@ def _rare_entries(classes: DataFrame, percent: int, least: float) -> DataFrame:
     whole = F.col("n_shingles") <= SKETCH * percent // 100
     shared = F.when(whole, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(int(SKETCH * least))
     left = F.greatest(F.size("found") - shared + 1, F.lit(0)).cast("int")
-    return rare.select("node", "n_shingles", F.explode(F.slice("found", 1, left)).alias("x")).select(
-        "x.hash", "node", "n_shingles"
+    n_common = F.size("found").alias("n_common")
+    return rare.select("node", "n_shingles", n_common, F.explode(F.slice("found", 1, left)).alias("x")).select(
+        "x.hash", "node", "n_shingles", "n_common"
     )
 
 
+def _block_links(size: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Compare all ``askers`` with all ``members`` of a block on their full sets.
+
+    Gives each asker one link to each other component that it is similar to.
+    """
+
+    def flat(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        parts = list(shingle_sets(texts.combine_chunks(), size))
+        return np.concatenate([v for v, _ in parts]), np.concatenate([np.diff(b) for _, b in parts])
+
+    def compare(askers: pa.Table, members: pa.Table) -> pa.Table:
+        links: list[tuple[int, int]] = []
+        if len(askers) and len(members):
+            values, sizes = flat(members["text"])
+            order = np.argsort(values, kind="stable")
+            holder = np.repeat(np.arange(len(sizes)), sizes)[order]
+            hashes, first, times = np.unique(values[order], return_index=True, return_counts=True)
+            asked, asked_sizes = flat(askers["text"])
+            nodes, components = members["node"].to_numpy(), members["component"].to_numpy()
+            ends = np.cumsum(asked_sizes)
+            own = zip(askers["node"].to_pylist(), askers["component"].to_pylist(), ends - asked_sizes, ends)
+            for node, component, a, b in own:
+                at = np.minimum(np.searchsorted(hashes, asked[a:b]), len(hashes) - 1)
+                at = at[hashes[at] == asked[a:b]]
+                skip = np.repeat(first[at] - np.cumsum(times[at]) + times[at], times[at])
+                shared = np.bincount(holder[skip + np.arange(len(skip))], minlength=len(sizes))
+                similar = (100 * shared >= percent * (sizes + (b - a) - shared)) & (components != component)
+                _, one = np.unique(components[similar], return_index=True)
+                links += [(node, other) for other in nodes[similar][one].tolist()]
+        columns = list(zip(*links)) or [[], []]
+        return pa.table({"a": pa.array(columns[0], pa.int64()), "b": pa.array(columns[1], pa.int64())})
+
+    return compare
+
+
 def near_duplicates(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -153,26 +193,39 @@ def near_duplicates(
         return kept(with_both(likely, texts, "text").where(same("text_a", "text_b")).select("a", "b"), f"{name}-links")
 
     fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    members = entries.select("hash", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
-    order = F.struct(F.xxhash64("a"), "a")
-    leaders = members.groupBy("hash").agg(F.min_by(F.struct("a", "n_a"), order).alias("leader"))
+    members = entries.select("hash", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), "n_common")
+    order = F.struct("n_common", F.xxhash64("a"), "a")
+    leaders = members.groupBy("hash").agg(F.max_by(F.struct("a", "n_a"), order).alias("leader"))
     stars = members.join(leaders, "hash").select("a", "n_a", F.col("leader.a").alias("b"), F.col("leader.n_a").alias("n_b"))
     links = confirmed(stars.where(fits & (F.col("a") != F.col("b"))).select("a", "b").distinct(), "star")
     joined = component_of(links)
 
-    # In each list, everyone outside its largest component meets all members of other components.
-    placed = members.join(joined.withColumnRenamed("node", "a"), "a", "left").withColumn(
-        "component", F.coalesce("component", "a")
-    )
-    placed = kept(placed, "placed")
+    component = F.coalesce("component", "node").alias("component")
+    nearby = entries.groupBy("node").agg(F.min("hash").alias("near")).join(joined, "node", "left")
+    nearby = nearby.select("node", component, "near").repartitionByRange("near", "component", "node")
+    number = F.floor(F.monotonically_increasing_id() / _BLOCK).alias("block")
+    blocks = kept(nearby.sortWithinPartitions("near", "component", "node").select("node", "component", number), "blocks")
+    placed = kept(entries.select("hash", "node").join(blocks, "node"), "placed")
+
     sizes = placed.groupBy("hash", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("hash").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
-    open_ = placed.join(largest.where(F.col("components") > 1).drop("components"), "hash")
-    outside = open_.where(F.col("component") != F.col("largest")).drop("largest")
-    others = placed.select("hash", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("component").alias("other"))
-    rest = outside.join(others, "hash").where((F.col("component") != F.col("other")) & fits)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.unionByName(confirmed(rest, "rest"))
+    lists = sizes.groupBy("hash").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")
+    )
+    mixed = placed.join(lists.where(F.col("components") > 1), "hash")
+    met = mixed.groupBy("hash", F.col("block").alias("meets")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    outside = mixed.where(F.col("component") != F.col("largest")).select("hash", "node", "component").join(met, "hash")
+    others = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
+    askers = kept(outside.where(others).select("node", "component", F.col("meets").alias("block")).distinct(), "askers")
+    most = askers.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    parts = most // _ASKERS + 1
+    askers = askers.join(texts, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"))
+    asked = blocks.join(askers.select("block").distinct(), "block", "left_semi").join(texts, "node")
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    pairs = askers.groupBy("block", "part").cogroup(asked.groupBy("block", "part"))
+    rest = kept(pairs.applyInArrow(_block_links(shingle_words, percent), "a bigint, b bigint"), "rest-links")
+    links = links.unionByName(rest)
 
     found = classes.select("set_a", "set_b", "node").join(component_of(links), "node", "left")
     found = found.select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
