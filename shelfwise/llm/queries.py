@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     balanced_shards,
+    language_codes,
     line_runs,
     near_duplicates,
+    piece_tokenizer,
     quality_cascade,
     sequence_packing,
     token_shards,
@@ -105,3 +107,20 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 80 % of their two-word shingles."""
     docs = read_table(spark, folder, "documents")
     return near_duplicates.near_duplicates(docs, shingle_words=2, percent=80)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_codes.train(docs.where(~F.coalesce(held_out, F.lit(True))))
+    judged = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("p"))
+    return judged.select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.ambiguous"
+    )
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a SentencePiece vocabulary and check that decoding restores it."""
+    docs = read_table(spark, folder, "documents")
+    return piece_tokenizer.encode_documents(docs, tokenizer_path("piece_bpe_32k.model"))
