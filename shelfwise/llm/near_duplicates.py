@@ -34,7 +34,9 @@ from shelfwise.llm.scratch import new_folder, written
 from shelfwise.llm.text_hashes import shingle_sets
 
 SKETCH = 64
-_BLOCK = 256  # members of a block
+_BLOCK = 1024  # members of a block, about
+_SHARED = 8  # hashes that two similar documents have in common among their entries
+_LONG = 50  # shingles from which on a document and all similar to it have that many entries
 _ASKERS = 4096  # documents that meet a block in one task
 _SIGMAS = 4  # a pair at the threshold is missed if its sketches are this far off
 _SKETCHED = "key bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
@@ -92,9 +94,9 @@ def _similar(size: int, percent: int) -> Callable[[Column, Column], Column]:
 def _rare_entries(classes: DataFrame, percent: int, least: float) -> DataFrame:
     """``hash``, ``node``, ``n_shingles`` and ``n_common`` for the rarest retained hashes of each class.
 
-    Sketches of similar documents share at least ``shared`` hashes. So if each document leaves out
-    all but ``shared - 1`` of its hashes, rarest first, both still keep one in common. Hashes
-    that only one document has lead nowhere, but count as left.
+    Sketches of similar documents share at least ``shared`` hashes. So if each leaves out its
+    ``shared - m`` commonest hashes, both keep m in common: ``_SHARED``, or 1 for short documents.
+    Hashes that only one document has lead nowhere, but count as kept.
     """
     entries = classes.select("node", "n_shingles", F.explode("sketch").alias("hash"))
     common = entries.groupBy("hash").agg(F.count("*").alias("documents")).where(F.col("documents") > 1)
@@ -103,7 +105,8 @@ def _rare_entries(classes: DataFrame, percent: int, least: float) -> DataFrame:
     # Up to this size a similar document's sketch is its whole set, too.
     whole = F.col("n_shingles") <= SKETCH * percent // 100
     shared = F.when(whole, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(int(SKETCH * least))
-    left = F.greatest(F.size("found") - shared + 1, F.lit(0)).cast("int")
+    in_common = F.when(F.col("n_shingles") * 100 >= _LONG * percent, _SHARED).otherwise(1)
+    left = F.greatest(F.size("found") - shared + in_common, F.lit(0)).cast("int")
     n_common = F.size("found").alias("n_common")
     return rare.select("node", "n_shingles", n_common, F.explode(F.slice("found", 1, left)).alias("x")).select(
         "x.hash", "node", "n_shingles", "n_common"
@@ -200,11 +203,12 @@ def near_duplicates(
     links = confirmed(stars.where(fits & (F.col("a") != F.col("b"))).select("a", "b").distinct(), "star")
     joined = component_of(links)
 
-    component = F.coalesce("component", "node").alias("component")
-    nearby = entries.groupBy("node").agg(F.min("hash").alias("near")).join(joined, "node", "left")
-    nearby = nearby.select("node", component, "near").repartitionByRange("near", "component", "node")
-    number = F.floor(F.monotonically_increasing_id() / _BLOCK).alias("block")
-    blocks = kept(nearby.sortWithinPartitions("near", "component", "node").select("node", "component", number), "blocks")
+    nearby = entries.groupBy("node", "n_shingles").agg(F.min("hash").alias("near")).join(joined, "node", "left")
+    shelf = F.floor(F.col("near") / (2.0**64 * _BLOCK / max(listed.count(), 1)))
+    nearby = nearby.select("node", "n_shingles", F.coalesce("component", "node").alias("component"), shelf.alias("shelf"))
+    shelves = nearby.groupBy("shelf").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
+    block = F.xxhash64("shelf", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block")
+    blocks = kept(nearby.join(shelves, "shelf").select("node", "n_shingles", "component", block), "blocks")
     placed = kept(entries.select("hash", "node").join(blocks, "node"), "placed")
 
     sizes = placed.groupBy("hash", "component").agg(F.count("*").alias("n"))
@@ -215,9 +219,12 @@ def near_duplicates(
     met = mixed.groupBy("hash", F.col("block").alias("meets")).agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     )
-    outside = mixed.where(F.col("component") != F.col("largest")).select("hash", "node", "component").join(met, "hash")
+    outside = mixed.where(F.col("component") != F.col("largest")).drop("block", "largest", "components")
     others = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
-    askers = kept(outside.where(others).select("node", "component", F.col("meets").alias("block")).distinct(), "askers")
+    # In each list that two documents share, at least one of them asks; so one asks in half of them.
+    asks = outside.join(met, "hash").where(others).groupBy("node", "n_shingles", "component", "meets").count()
+    enough = F.col("count") >= F.when(F.col("n_shingles") >= _LONG, _SHARED // 2).otherwise(1)
+    askers = kept(asks.where(enough).select("node", "component", F.col("meets").alias("block")), "askers")
     most = askers.groupBy("block").count().agg(F.max("count")).first()[0] or 0
     parts = most // _ASKERS + 1
     askers = askers.join(texts, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"))

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from shelfwise.llm.token_ids import in_parts
+
 _SPACE = "▁"
 _LITERAL = "\ud800"  # stands for a U+2581 that is part of the text; no valid text has it
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -95,6 +97,9 @@ class PieceTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; a null or empty text has none."""
+        return [ids for part in in_parts(texts) for ids in self._encode(part)]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [t.replace(_SPACE, _LITERAL).replace("\n", " \n").split(" ") if t else [] for t in texts]
         known = self._known
         new = list(set(chain.from_iterable(cut)).difference(known))

@@ -16,13 +16,13 @@ import pyarrow as pa
 from shelfwise.llm.perfect_hash import mix
 
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 1 << 19
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
 
 def text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The number of the first text, the bytes and the n + 1 bounds of a few MB of texts at a time.
+    """The number of the first text, the bytes and the n + 1 bounds of some texts at a time.
 
     A null text is empty. A text is never cut, so a very long one comes alone.
     """
@@ -79,7 +79,7 @@ def distinct_in_groups(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarr
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct hashed shingles of ``size`` lower-cased words of each text, with bounds, a few MB at a time.
+    """The distinct hashed shingles of ``size`` lower-cased words of each text, with bounds, some texts at a time.
 
     A text with fewer words has its whole word sequence as its one shingle; one without words has none.
     """

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -23,6 +24,17 @@ _MAX_WORD = 64
 _WORDS_AT_ONCE = 50_000
 
 
+def in_parts(texts: list[str | None], characters: int = 1 << 20) -> Iterator[list[str | None]]:
+    """Stretches of ``texts`` of about so many characters, as words take much more memory than text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= characters:
+            yield texts[start : i + 1]
+            start, size = i + 1, 0
+    yield texts[start:]
+
+
 class TextEncoder:
     """Encodes texts with a byte-level tokenizers file into little-endian unsigned ids."""
 
@@ -51,6 +63,9 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""
+        return [ids for part in in_parts(texts) for ids in self._encode(part)]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         lines = [f"\n{t}" if t else "" for t in texts]
         cut = [
             t.replace("\n", " \n").split(" ")[1:] if t and not _IRREGULAR.search(f"{t}\n") else None
