@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.sizing import broadcast_if_small
-
 UNKNOWN_LABEL_ID = 9999
 
 
@@ -22,7 +20,7 @@ def label_dictionary(rows: DataFrame, category_col: str = "category") -> DataFra
 
 def attach_labels(rows: DataFrame, dictionary: DataFrame, category_col: str = "category") -> DataFrame:
     """Add ``label`` by exact category match, 9999 when the dictionary lacks the category."""
-    d = broadcast_if_small(dictionary.select(F.col("category").alias(category_col), "label"))
+    d = dictionary.select(F.col("category").alias(category_col), "label")
     return rows.join(d, category_col, "left").withColumn(
         "label", F.coalesce(F.col("label"), F.lit(UNKNOWN_LABEL_ID)).cast("int")
     )

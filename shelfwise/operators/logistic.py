@@ -1,14 +1,17 @@
 """K-class logistic regression without intercept or penalty, via ``pyspark.ml``.
 
-Labels are the class ids themselves (non-negative whole numbers), so predictions
-come back as original labels. L-BFGS keeps a dense ``K x width`` coefficient
+Labels can be any numbers: the fit sees their ranks, and predictions come back as
+the original labels. L-BFGS keeps a dense ``K x width`` coefficient
 matrix on the driver, so ``width`` is a parameter, never inferred from the data.
 """
 
 from __future__ import annotations
 
+import os
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import sparse_vector
@@ -19,9 +22,37 @@ def with_vectors(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("features", sparse_vector(width, F.col("indices"), F.col("values")))
 
 
-def fit_logistic(rows: DataFrame, width: int, max_iter: int = 100, tol: float = 1e-6) -> LogisticRegressionModel:
+@dataclass(frozen=True)
+class LabelledLR:
+    """A fitted model with the original label of each class."""
+
+    model: LogisticRegressionModel
+    labels: list[float]
+    width: int
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``: the label of the most probable class."""
+        scored = self.model.transform(with_vectors(rows, self.width))
+        label = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
+        return scored.withColumn("prediction", label).drop("features", "rawPrediction", "probability")
+
+    def save(self, folder: str) -> None:
+        self.model.write().overwrite().save(os.path.join(folder, "model"))
+        spark = SparkSession.getActiveSession()
+        saved = spark.createDataFrame([(self.labels, self.width)], "labels array<double>, width int")
+        saved.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "labels"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LabelledLR:
+        saved = spark.read.parquet(os.path.join(folder, "labels")).first()
+        return cls(LogisticRegressionModel.load(os.path.join(folder, "model")), saved.labels, saved.width)
+
+
+def fit_logistic(rows: DataFrame, width: int, max_iter: int = 100, tol: float = 1e-6) -> LabelledLR:
     """Fit on ``label, indices, values`` rows: no intercept, no penalty, multinomial for K > 2."""
+    labels = sorted(r.label for r in rows.select("label").distinct().collect())
     lr = LogisticRegression(
+        labelCol="class_rank",
         maxIter=max_iter,
         tol=tol,
         regParam=0.0,
@@ -29,16 +60,13 @@ def fit_logistic(rows: DataFrame, width: int, max_iter: int = 100, tol: float =
         fitIntercept=False,
         standardization=True,
         family="auto",
+        aggregationDepth=3,
     )
-    return lr.fit(with_vectors(rows, width))
-
-
-def predict_logistic(model: LogisticRegressionModel, rows: DataFrame, width: int) -> DataFrame:
-    """Add ``prediction``: the most probable class."""
-    return model.transform(with_vectors(rows, width)).drop("features", "rawPrediction", "probability")
+    rank = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
+    return LabelledLR(lr.fit(with_vectors(rows.withColumn("class_rank", rank), width)), labels, width)
 
 
-def coefficient_rows(model: LogisticRegressionModel) -> DataFrame:
+def coefficient_rows(fitted: LabelledLR) -> DataFrame:
     """``label, idx (1-based), weight`` for every non-zero coefficient.
 
     The matrix is the fitted model itself (classes x width, already on the
@@ -46,14 +74,10 @@ def coefficient_rows(model: LogisticRegressionModel) -> DataFrame:
     """
     import numpy as np
     import pandas as pd
-    from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    dense = model.coefficientMatrix.toArray()
-    if dense.shape[0] == 1:
-        classes = np.array([1.0])
-    else:
-        classes = np.arange(dense.shape[0], dtype="float64")
+    dense = fitted.model.coefficientMatrix.toArray()
+    classes = np.array(fitted.labels[-dense.shape[0] :])  # two classes have one row, for the second
     r, j = np.nonzero(dense)
     frame = pd.DataFrame(
         {"label": classes[r], "idx": (j + 1).astype("int32"), "weight": dense[r, j].astype("float64")}

@@ -1,4 +1,4 @@
-"""Multinomial naive Bayes with original labels, fitted from sparse sums.
+"""Multinomial NB with original labels, fitted from sparse sums.
 
 Rows are ``label double`` plus 0-based ``indices`` and ``values`` arrays of a fixed
 ``width``. The fit needs only per-class row counts ``n_c`` and per-(class, index)
@@ -73,7 +73,7 @@ def nb_parameters(sums: DataFrame, counts: DataFrame, width: int, smoothing: flo
 
 
 @dataclass
-class LabelledNaiveBayes:
+class LabelledNB:
     """A fitted ``NaiveBayesModel`` with the sorted original labels of its classes."""
 
     model: NaiveBayesModel
@@ -111,14 +111,14 @@ class LabelledNaiveBayes:
         ).parquet(os.path.join(path, "labels"))
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> "LabelledNaiveBayes":
+    def load(spark: SparkSession, path: str) -> "LabelledNB":
         model = NaiveBayesModel.load(os.path.join(path, "model"))
         labels = sorted(r["label"] for r in spark.read.parquet(os.path.join(path, "labels")).collect())
-        return LabelledNaiveBayes(model, labels, model.numFeatures)
+        return LabelledNB(model, labels, model.numFeatures)
 
 
-def fit_naive_bayes(rows: DataFrame, width: int, smoothing: float = 1.0) -> LabelledNaiveBayes:
-    """Fit multinomial naive Bayes on ``label, indices, values`` rows of a fixed ``width``."""
+def fit_nb(rows: DataFrame, width: int, smoothing: float = 1.0) -> LabelledNB:
+    """Fit multinomial NB on ``label, indices, values`` rows of a fixed ``width``."""
     # The sufficient statistics are at most classes x width rows: keep them while
     # the estimator makes its passes, instead of re-deriving them from the rows.
     sums = feature_sums(rows).persist()
@@ -154,4 +154,4 @@ def fit_naive_bayes(rows: DataFrame, width: int, smoothing: float = 1.0) -> Labe
     model = estimator.fit(compact)
     sums.unpersist()
     counts.unpersist()
-    return LabelledNaiveBayes(model, [float(x) for x in labels], width)
+    return LabelledNB(model, [float(x) for x in labels], width)

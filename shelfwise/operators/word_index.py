@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.sizing import broadcast_if_small
 
 MIN_WORD_CHARS = 2
 
@@ -82,9 +81,8 @@ def remove_shared_tokens(corpus: DataFrame) -> DataFrame:
         .select("token", F.lit(True).alias("is_shared"))
     )
     # Frequent tokens are skewed on the exploded side; the shared set has one row
-    # per token and is broadcast when its size allows, else adaptive execution
-    # splits the skewed partitions of the shuffled join.
-    marked = exploded.join(broadcast_if_small(shared), "token", "left")
+    # per token, so adaptive execution can split the skewed partitions of the join.
+    marked = exploded.join(shared, "token", "left")
     kept = marked.groupBy("line_id", "category").agg(
         F.sort_array(
             F.collect_list(

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.sizing import broadcast_if_small
-
 
 def vocabulary_per_category(occurrences: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``category, distinct_words``: HyperLogLog++ estimate per non-empty category.
@@ -24,40 +22,8 @@ def vocabulary_per_category(occurrences: DataFrame, rsd: float = 0.01) -> DataFr
 def frequent_words(occurrences: DataFrame, share: float = 0.001) -> DataFrame:
     """``word, n_estimate`` for words making up at least ``share`` of all occurrences.
 
-    Two passes. A word with at least ``share`` of all occurrences has at least that
-    share within some partition, so each task first proposes its locally frequent
-    words (at most ``1 / share`` of them). Only those candidates are then counted
-    exactly, so the shuffle carries candidates, not the vocabulary.
+    Words are counted within each task first, so a frequent word moves as a few counts.
     """
-    words = occurrences.select("word")
-    local = words.mapInPandas(_local_candidates(share), "word string, n bigint, total bigint")
-    local = local.persist()
-    total = local.where(F.col("word").isNull()).agg(F.sum("total")).first()[0] or 0
-    candidates = local.where(F.col("word").isNotNull()).select("word").distinct()
-    counted = (
-        words.join(broadcast_if_small(candidates), "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count("*").alias("n_estimate"))
-        .where(F.col("n_estimate") >= F.lit(share * total))
-    )
-    return counted
-
-
-def _local_candidates(share: float):
-    def run(batches):
-        import pandas as pd
-
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["word"].value_counts(), fill_value=0)
-        total = int(counts.sum())
-        keep = counts[counts >= share * total]
-        yield pd.DataFrame(
-            {
-                "word": list(keep.index) + [None],
-                "n": [int(n) for n in keep.values] + [0],
-                "total": [0] * len(keep) + [total],
-            }
-        )
-
-    return run
+    counted = occurrences.groupBy("word").agg(F.count("*").alias("n_estimate"))
+    total = counted.agg(F.sum("n_estimate")).scalar()
+    return counted.where(F.col("n_estimate") >= F.lit(share) * total)

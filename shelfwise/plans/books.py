@@ -7,8 +7,8 @@ row per chapter line: title words first, then the chapter's keywords.
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,9 +63,8 @@ def item_catalogue_upsert(spark: SparkSession, base_dir: str, out_dir: str | Non
 
     Rejected lines go to ``quarantine``; merging the same lines again changes nothing.
     """
-    # Without an explicit folder, each input folder gets its own catalogue table.
-    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:10]
-    folder = job_dir(spark, f"item_catalogue-{key}", out_dir)
+    # Without an explicit folder, every run starts a new catalogue table.
+    folder = job_dir(spark, f"item_catalogue-{uuid.uuid4().hex}", out_dir)
     lines = _items(spark, base_dir)
     item_quarantine(lines).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
     return upsert_catalogue(spark, item_records(lines), os.path.join(folder, "catalogue"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import DEFAULT_WIDTH
 from shelfwise.operators.labels import attach_labels, label_dictionary
-from shelfwise.operators.naive_bayes import LabelledNaiveBayes, fit_naive_bayes
+from shelfwise.operators.nb import LabelledNB, fit_nb
 from shelfwise.operators.text_features import (
     bucket_collisions as collisions_of,
     document_frequency,
@@ -174,7 +174,7 @@ def book_libsvm_export(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def _vectorized(spark: SparkSession, base_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     tf = _term_counts(spark, base_dir, width)
-    weighted = with_tfidf_weights(tf, document_frequency(tf), keys=["line_id"])
+    weighted = with_tfidf_weights(tf, document_frequency(tf))
     return attach_labels(weighted, category_label_dictionary(spark, base_dir))
 
 
@@ -219,10 +219,10 @@ def book_score_saved_model(spark: SparkSession, base_dir: str, out_dir: str | No
         F.col("buckets").alias("indices"),
         F.transform("buckets", lambda _: F.lit(1.0)).alias("values"),
     )
-    fit_naive_bayes(train, width=DEFAULT_WIDTH).save(os.path.join(folder, "model"))
+    fit_nb(train, width=DEFAULT_WIDTH).save(os.path.join(folder, "model"))
     category_label_dictionary(spark, base_dir).write.mode("overwrite").parquet(os.path.join(folder, "labels"))
 
-    model = LabelledNaiveBayes.load(spark, os.path.join(folder, "model"))
+    model = LabelledNB.load(spark, os.path.join(folder, "model"))
     dictionary = spark.read.parquet(os.path.join(folder, "labels"))
     others = (
         word_corpus_parse(spark, base_dir)

@@ -3,7 +3,7 @@
 Each document's text is lower-cased and split on white space (empty words
 dropped), words are hashed into presence buckets, the language codes get
 alphabetical label ids, documents are split by a seeded hash of ``doc_id``, and
-naive Bayes is fitted and scored. The result is per-language hold-out accuracy.
+NB is fitted and scored. The result is per-language hold-out accuracy.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.split import is_train
 from shelfwise.functions.text import DEFAULT_WIDTH
 from shelfwise.operators.labels import attach_labels, label_dictionary
-from shelfwise.operators.naive_bayes import fit_naive_bayes
+from shelfwise.operators.nb import fit_nb
 from shelfwise.operators.text_features import with_term_counts, with_words
 from shelfwise.session import read_table
 
@@ -35,7 +35,7 @@ def document_language_nb(spark: SparkSession, base_dir: str, width: int = DEFAUL
         F.transform("buckets", lambda _: F.lit(1.0)).alias("values"),
     )
     flag = is_train(F.col("line_id"))
-    model = fit_naive_bayes(rows.where(flag), width)
+    model = fit_nb(rows.where(flag), width)
     scored = model.predict(rows.where(~flag))
     return scored.groupBy("category").agg(
         F.count("*").alias("n_test"),

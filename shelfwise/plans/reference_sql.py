@@ -47,7 +47,7 @@ SELECT CASE WHEN f[15] = '<=50K' THEN 1.0 ELSE 0.0 END AS label, count(*) AS n
 FROM v WHERE reason IS NULL GROUP BY 1
 """
 
-# Whole income job: hold-out accuracy of naive Bayes on the key-hash split, D = 14.
+# Whole income job: hold-out accuracy of NB on the key-hash split, D = 14.
 CENSUS_INCOME_NB_SQL = _CENSUS_PARSED + r"""
 , enc AS (
   SELECT line_id,

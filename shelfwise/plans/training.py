@@ -10,20 +10,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.split import is_train
 from shelfwise.functions.text import DEFAULT_WIDTH
 from shelfwise.operators.labels import attach_labels, label_dictionary
-from shelfwise.operators.logistic import coefficient_rows, fit_logistic, predict_logistic
+from shelfwise.operators.logistic import LabelledLR, coefficient_rows, fit_logistic
 from shelfwise.operators.metrics import accuracy_by_label, confusion, split_accuracy
-from shelfwise.operators.naive_bayes import (
-    LabelledNaiveBayes,
+from shelfwise.operators.nb import (
+    LabelledNB,
     class_counts,
     feature_sums,
-    fit_naive_bayes,
+    fit_nb,
     nb_parameters,
 )
 from shelfwise.operators.text_features import with_term_counts, with_words
@@ -80,9 +79,9 @@ def split_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
     return rows.where(flag), rows.where(~flag)
 
 
-def _nb(spark: SparkSession, base_dir: str) -> tuple[LabelledNaiveBayes, DataFrame, DataFrame]:
+def _nb(spark: SparkSession, base_dir: str) -> tuple[LabelledNB, DataFrame, DataFrame]:
     train, test = split_rows(spark, base_dir)
-    return fit_naive_bayes(train, WIDTH), train, test
+    return fit_nb(train, WIDTH), train, test
 
 
 def nb_fit_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def nb_fit_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nb_predict(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Naive Bayes predictions for the test rows, next to their true labels."""
+    """NB predictions for the test rows, next to their true labels."""
     model, _, test = _nb(spark, base_dir)
     return model.predict(test).select("line_id", "label", "prediction")
 
@@ -109,12 +108,12 @@ def confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def accuracy_per_class(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hold-out accuracy of naive Bayes for each true label."""
+    """Hold-out accuracy of NB for each true label."""
     return accuracy_by_label(nb_predict(spark, base_dir))
 
 
 def book_nb_training(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole text naive Bayes job: quarantine, key split, fit, hold-out accuracy, saved model."""
+    """The whole text NB job: quarantine, key split, fit, hold-out accuracy, saved model."""
     folder = job_dir(spark, "book_nb_training", out_dir)
     libsvm_line_quarantine(spark, base_dir).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
     model, train, test = _nb(spark, base_dir)
@@ -127,7 +126,7 @@ def nb_model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None =
     folder = job_dir(spark, "nb_model_roundtrip", out_dir)
     model, _, test = _nb(spark, base_dir)
     model.save(os.path.join(folder, "model"))
-    loaded = LabelledNaiveBayes.load(spark, os.path.join(folder, "model"))
+    loaded = LabelledNB.load(spark, os.path.join(folder, "model"))
     first = model.predict(test).select("line_id", "prediction")
     second = loaded.predict(test).select("line_id", F.col("prediction").alias("prediction_reloaded"))
     return first.join(second, "line_id")
@@ -147,7 +146,7 @@ def lr_fit_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 def lr_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic regression predictions for the test rows, next to their true labels."""
     model, _, test = _lr(spark, base_dir)
-    return predict_logistic(model, test, WIDTH).select("line_id", "label", "prediction")
+    return model.predict(test).select("line_id", "label", "prediction")
 
 
 def book_lr_training(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,9 +154,9 @@ def book_lr_training(spark: SparkSession, base_dir: str, out_dir: str | None = N
     folder = job_dir(spark, "book_lr_training", out_dir)
     libsvm_line_quarantine(spark, base_dir).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
     model, train, test = _lr(spark, base_dir)
-    model.write().overwrite().save(os.path.join(folder, "model"))
+    model.save(folder)
     n_classes = distinct_label_count(spark, base_dir).first()["n_classes"]
-    acc = split_accuracy(train, predict_logistic(model, test, WIDTH))
+    acc = split_accuracy(train, model.predict(test))
     return acc.select(
         "n_train", "n_test", F.lit(n_classes).cast("bigint").alias("n_classes"), "n_correct", "accuracy"
     )
@@ -167,10 +166,10 @@ def lr_model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Save the logistic regression model, load it back and score the test rows with both copies."""
     folder = job_dir(spark, "lr_model_roundtrip", out_dir)
     model, _, test = _lr(spark, base_dir)
-    model.write().overwrite().save(os.path.join(folder, "model"))
-    loaded = LogisticRegressionModel.load(os.path.join(folder, "model"))
-    first = predict_logistic(model, test, WIDTH).select("line_id", "label", "prediction")
-    second = predict_logistic(loaded, test, WIDTH).select(
+    model.save(folder)
+    loaded = LabelledLR.load(spark, folder)
+    first = model.predict(test).select("line_id", "label", "prediction")
+    second = loaded.predict(test).select(
         "line_id", F.col("prediction").alias("prediction_reloaded")
     )
     return first.join(second, "line_id")
@@ -200,5 +199,5 @@ def book_category_nb_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame
     vectors = vectors.checkpoint(eager=True)
     flag = is_train(F.col("line_id"))
     train, test = vectors.where(flag), vectors.where(~flag)
-    model = fit_naive_bayes(train, WIDTH)
+    model = fit_nb(train, WIDTH)
     return split_accuracy(train, model.predict(test))

@@ -26,13 +26,12 @@ def parse_item_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     projected = staged.select(
         "*", *[F.get(F.col("_f"), i).alias(name) for name, i in ITEM_FIELDS.items()]
     )
+    short = F.size("_f") < MIN_ITEM_FIELDS
+    missing = (F.col("gid") == "") | (F.col("title") == "") | (F.col("tags") == "")
     reason = (
-        F.when(is_blank(F.col(line_col)), F.lit("blank"))
-        .when(F.size("_f") < MIN_ITEM_FIELDS, F.lit("field_count"))
-        .when(
-            (F.col("gid") == "") | (F.col("title") == "") | (F.col("tags") == ""),
-            F.lit("missing_field"),
-        )
+        F.when((short | missing) & is_blank(F.col(line_col)), F.lit("blank"))
+        .when(short, F.lit("field_count"))
+        .when(missing, F.lit("missing_field"))
     )
     return projected.withColumn("reason", reason).drop("_f")
 

@@ -30,12 +30,14 @@ def parse_libsvm_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     staged = lines.withColumn("_s", s)
     idx = F.regexp_extract_all(F.col("_s"), F.lit(" ([0-9]+):"), 1).try_cast("array<int>")
     staged = staged.withColumn("_idx", idx)
-    rest = F.substring(F.col("_s"), F.length(F.substring_index(F.col("_s"), " ", 1)) + 1, 1 << 30)
+    rest = F.substr(F.col("_s"), F.length(F.substring_index(F.col("_s"), " ", 1)) + 1)
+    # An index beyond the integer range becomes a null element.
+    whole = F.size(F.array_compact("_idx")) == F.size("_idx")
     ordered = (F.array_sort("_idx") == F.col("_idx")) & (F.size(F.array_distinct("_idx")) == F.size("_idx"))
     reason = (
         F.when(F.col("_s") == "", F.lit("blank"))
         .when(~F.substring_index(F.col("_s"), " ", 1).rlike(DECIMAL_PATTERN), F.lit("bad_label"))
-        .when((F.regexp_replace(rest, _ITEM_PATTERN, "") != "") | F.col("_idx").isNull(), F.lit("bad_feature"))
+        .when((F.regexp_replace(rest, _ITEM_PATTERN, "") != "") | ~F.coalesce(whole, F.lit(False)), F.lit("bad_feature"))
         .when(~ordered, F.lit("unordered"))
     )
     staged = staged.withColumn("reason", reason)

@@ -17,18 +17,10 @@ def write_lines(df: DataFrame, path: str, text_col: str = "text", single_file: b
     """Write one text line per row to ``path``, overwriting; ``single_file`` serialises to one part."""
     out = df.select(F.col(text_col).alias("value"))
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     out.write.mode("overwrite").text(path)
 
 
-def number_text(c: Column) -> Column:
-    """A double printed without a trailing ``.0`` when it is whole (``1.0`` -> ``1``)."""
-    whole = c == F.floor(c)
-    return F.when(whole & (F.abs(c) < F.lit(1e15)), c.cast("bigint").cast("string")).otherwise(
-        c.cast("string")
-    )
-
-
 def binary_libsvm_line(label: Column, buckets: Column) -> Column:
     """``label b1:1 b2:1 ...`` with 1-based ``b = bucket + 1`` ascending; the label alone when empty."""
     feats = F.array_join(F.transform(buckets, lambda b: F.format_string("%d:1", b + 1)), " ")

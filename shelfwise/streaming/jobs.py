@@ -240,18 +240,17 @@ def run_daily_chapter_counts(
 ) -> None:
     """Distinct chapter lines per book and publish day, counted as they arrive.
 
-    The watermark on ``published_at`` lets lines arrive up to ``lateness`` after
-    publication; copies of a text are removed by the state store while their
-    publish time is within it, and later copies fall behind the watermark and are
-    dropped, so nothing is counted twice and state stays bounded.
+    The watermark follows ``arrived_at``, which no wrong publish time can push ahead. Copies
+    of a text are dropped if they arrive within ``lateness`` of the first; then the text
+    leaves the state store. Counts stay there, one for each book and day.
     """
     lines = _source(spark, source, schema, files_per_trigger).where(F.col("line") != "")
     chapters = (
         parse_chapter_lines(lines)
         .where(F.col("reason").isNull() & F.col("published_at").isNotNull())
-        .select("line", "gid", "published_at")
-        .withWatermark("published_at", lateness)
-        .dropDuplicates(["line", "published_at"])
+        .select("line", "gid", "published_at", "arrived_at")
+        .withWatermark("arrived_at", lateness)
+        .dropDuplicatesWithinWatermark(["line"])
     )
     counts = chapters.groupBy("gid", F.window("published_at", "1 day").alias("w")).agg(
         F.count("*").alias("n_chapters")

@@ -85,7 +85,7 @@ def test_top_words_match_brute_force(spark, data_dir):
     assert sorted(got) == sorted(want)
 
 
-def test_text_naive_bayes_matches_brute_force(spark, data_dir):
+def test_text_nb_matches_brute_force(spark, data_dir):
     sf = os.path.join(data_dir, "sf0.01")
     rows = training.libsvm_parse(spark, sf).where(F.col("label") != 9999.0).collect()
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.split import is_train
 from shelfwise.operators.census_encode import dense_libsvm_text, encode_census
 from shelfwise.operators.labels import attach_labels, label_dictionary
-from shelfwise.operators.logistic import fit_logistic, predict_logistic, with_vectors
-from shelfwise.operators.naive_bayes import class_counts, feature_sums, fit_naive_bayes, nb_parameters
+from shelfwise.operators.logistic import fit_logistic, with_vectors
+from shelfwise.operators.nb import class_counts, feature_sums, fit_nb, nb_parameters
 from shelfwise.operators.segment import segment_titles
 from shelfwise.operators.text_features import (
     bucket_collisions,
@@ -170,12 +170,12 @@ def test_term_counts_sum_to_word_count(spark):
         assert list(r["buckets"]) == sorted(set(r["buckets"]))
 
 
-def test_naive_bayes_worked_example(spark):
+def test_nb_worked_example(spark):
     rows = spark.createDataFrame(
         [(0.0, [0, 1], [2.0, 1.0]), (0.0, [0], [1.0]), (1.0, [1, 2], [1.0, 3.0])],
         "label double, indices array<int>, values array<double>",
     )
-    model = fit_naive_bayes(rows, width=3)
+    model = fit_nb(rows, width=3)
     assert [round(math.exp(x), 9) for x in model.model.pi] == [0.6, 0.4]
     theta = model.model.theta.toArray()
     assert [round(math.exp(x), 9) for x in theta[0]] == [round(4 / 7, 9), round(2 / 7, 9), round(1 / 7, 9)]
@@ -188,12 +188,12 @@ def test_naive_bayes_worked_example(spark):
     assert (1.0, 1) not in p  # class 1 never holds index 1
 
 
-def test_naive_bayes_predicts_original_labels(spark):
+def test_nb_predicts_original_labels(spark):
     rows = spark.createDataFrame(
         [(0.0, [0, 1], [2.0, 1.0]), (0.0, [0], [1.0]), (2.0, [1, 2], [1.0, 3.0])],
         "label double, indices array<int>, values array<double>",
     )
-    model = fit_naive_bayes(rows, width=3)
+    model = fit_nb(rows, width=3)
     test = spark.createDataFrame([(1, [1, 2], [1.0, 3.0])], "line_id long, indices array<int>, values array<double>")
     assert model.predict(test).first()["prediction"] == 2.0
 
@@ -206,9 +206,9 @@ def test_logistic_regression_class_frequencies(spark):
     test = spark.createDataFrame(
         [(1, 0.0, [0], [1.0]), (2, 2.0, [1], [1.0])], "line_id long, label double, indices array<int>, values array<double>"
     )
-    pred = {r["line_id"]: r["prediction"] for r in predict_logistic(model, test, 2).collect()}
+    pred = {r["line_id"]: r["prediction"] for r in model.predict(test).collect()}
     assert pred == {1: 0.0, 2: 2.0}
-    scored = model.transform(with_vectors(test, 2))
+    scored = model.model.transform(with_vectors(test, 2))
     probs = {r["line_id"]: r["probability"].toArray().tolist() for r in scored.collect()}
     assert all(math.isclose(a, b, abs_tol=1e-4) for a, b in zip(probs[1], [0.6, 0.3, 0.1]))
     assert all(math.isclose(a, b, abs_tol=1e-4) for a, b in zip(probs[2], [0.125, 0.25, 0.625]))
