@@ -34,11 +34,11 @@ from shelfwise.llm.scratch import new_folder, written
 from shelfwise.llm.text_hashes import shingle_sets
 
 SKETCH = 64
-_BLOCK = 1024  # members of a block, about
-_SHARED = 8  # hashes that two similar documents have in common among their entries
+_BLOCK = 512  # members of a block, about
+_SHARED = 4  # hashes that two similar documents have in common among their entries
 _LONG = 50  # shingles from which on a document and all similar to it have that many entries
 _ASKERS = 4096  # documents that meet a block in one task
-_SIGMAS = 4  # a pair at the threshold is missed if its sketches are this far off
+_SIGMAS = 3  # a pair at the threshold is missed if its sketches are this far off
 _SKETCHED = "key bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
 
 

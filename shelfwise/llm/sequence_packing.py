@@ -6,8 +6,8 @@ all three; among those the one is taken that leaves the smallest weighted residu
 (``residual_norm``), or whose residual points most in the piece's direction
 (``dot_product``). A new sequence is opened only when none fits.
 
-Each task packs its own rows, longest first within an Arrow batch, and keeps sequences open
-from batch to batch, so no text moves between executors and at most the last sequences of
+Each task packs its own rows, longest first within some thousand rows, and keeps sequences open
+from one such part to the next, so no text moves between executors and at most the last sequences of
 each task stay partly empty.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.token_ids import binary_ids, text_encoder
 
 _SEQUENCES_PER_TASK = 1 << 40
+_ROWS_AT_ONCE = 2000
 PACKED = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
 
 
@@ -131,7 +132,7 @@ def pack_documents(
         encoder, bins = text_encoder(tokenizer), OpenSequences(capacity)
         base = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         end = np.array([end_id], encoder.dtype).tobytes()
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS_AT_ONCE) for b in batches for i in range(0, len(b), _ROWS_AT_ONCE)):
             ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
             lengths = np.array([len(x) for x in ids], np.int64) // encoder.dtype.itemsize
             document, number, start, length = cut(lengths, capacity.tokens)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 _IRREGULAR = re.compile(r"[^\S \n]|\s\s")
-_MAX_REMEMBERED = 800_000
+_MAX_REMEMBERED = 500_000
 _MAX_WORD = 64
 _WORDS_AT_ONCE = 50_000
 
