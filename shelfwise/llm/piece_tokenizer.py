@@ -97,7 +97,7 @@ class PieceTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; a null or empty text has none."""
-        return [ids for part in in_parts(texts) for ids in self._encode(part)]
+        return [ids for part in in_parts(texts, 1 << 20) for ids in self._encode(part)]
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [t.replace(_SPACE, _LITERAL).replace("\n", " \n").split(" ") if t else [] for t in texts]

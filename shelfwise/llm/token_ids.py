@@ -19,12 +19,12 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 _IRREGULAR = re.compile(r"[^\S \n]|\s\s")
-_MAX_REMEMBERED = 1_000_000
+_MAX_REMEMBERED = 600_000
 _MAX_WORD = 64
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 2000
 
 
-def in_parts(texts: list[str | None], characters: int = 1 << 20) -> Iterator[list[str | None]]:
+def in_parts(texts: list[str | None], characters: int) -> Iterator[list[str | None]]:
     """Stretches of ``texts`` of about so many characters, as words take much more memory than text."""
     start = size = 0
     for i, text in enumerate(texts):
@@ -63,7 +63,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""
-        return [ids for part in in_parts(texts) for ids in self._encode(part)]
+        return [ids for part in in_parts(texts, 1 << 17) for ids in self._encode(part)]
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         lines = [f"\n{t}" if t else "" for t in texts]
