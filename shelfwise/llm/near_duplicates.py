@@ -38,6 +38,7 @@ _BLOCK = 1024  # members of a block, about
 _SHARED = 8  # hashes that two similar documents have in common among their entries
 _LONG = 50  # shingles from which on a document and all similar to it have that many entries
 _ASKERS = 4096  # documents that meet a block in one task
+_HASHES_AT_ONCE = 1000  # hashes of a long text looked up in a block together
 _SIGMAS = 4  # a pair at the threshold is missed if its sketches are this far off
 _SKETCHED = "key bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
 
@@ -137,8 +138,10 @@ def _block_links(size: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.T
             for node, component, a, b in own:
                 at = np.minimum(np.searchsorted(hashes, asked[a:b]), len(hashes) - 1)
                 at = at[hashes[at] == asked[a:b]]
-                skip = np.repeat(first[at] - np.cumsum(times[at]) + times[at], times[at])
-                shared = np.bincount(holder[skip + np.arange(len(skip))], minlength=len(sizes))
+                shared = np.zeros(len(sizes), np.int64)
+                for part in np.split(at, np.arange(_HASHES_AT_ONCE, len(at), _HASHES_AT_ONCE)):
+                    skip = np.repeat(first[part] - np.cumsum(times[part]) + times[part], times[part])
+                    shared += np.bincount(holder[skip + np.arange(len(skip))], minlength=len(sizes))
                 similar = (100 * shared >= percent * (sizes + (b - a) - shared)) & (components != component)
                 _, one = np.unique(components[similar], return_index=True)
                 links += [(node, other) for other in nodes[similar][one].tolist()]
