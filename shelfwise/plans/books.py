@@ -151,7 +151,7 @@ def book_corpus_prepare(spark: SparkSession, base_dir: str, out_dir: str | None
     corpus = spark.read.parquet(os.path.join(folder, "corpus_rows"))
     write_lines(
         corpus.select(corpus_line(F.col("gid"), F.col("fee_flag"), F.col("category"), F.col("tokens")).alias("text")),
-        os.path.join(folder, "corpus"),
+        os.path.join(folder, "corpus_lines"),
     )
     index = word_category_index(
         word_category_counts(token_occurrences(corpus.withColumnRenamed("chapter_line_id", "line_id")))

@@ -206,7 +206,7 @@ def book_corpus_vectorize(spark: SparkSession, base_dir: str, out_dir: str | Non
         rows.select(tfidf_line(F.col("gid"), F.col("category"), F.col("sentence"), DEFAULT_WIDTH, F.col("buckets"), F.col("weights")).alias("text")),
         os.path.join(folder, "tfidf"),
     )
-    write_lines(rows.select(binary_libsvm_line(F.col("label"), F.col("buckets")).alias("text")), os.path.join(folder, "libsvm"))
+    write_lines(rows.select(binary_libsvm_line(F.col("label"), F.col("buckets")).alias("text")), os.path.join(folder, "svm_lines"))
     return rows.select("line_id", "gid", "category", "label", "buckets", "weights")
 
 

@@ -5,15 +5,38 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.shelfwise.output.dir"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``{base_dir}/{name}.parquet``."""
-    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    """Read ``{base_dir}/{name}.parquet``, or the text files in ``{base_dir}/{name}`` if there is no such table."""
+    try:
+        return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_text_lines(spark, os.path.join(base_dir, name))
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file or folder with the columns of a table of delivered lines.
+
+    ``line_id`` is a hash of file name and line, so it is the same however the files are split;
+    equal lines of one file share it. The time of arrival, under each name that a table of lines
+    has for it, is the file's modification time.
+    """
+    arrived = F.col("_metadata.file_modification_time")
+    return spark.read.text(path).select(
+        F.xxhash64("_metadata.file_name", "value").alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        *(arrived.alias(c) for c in ("received_at", "loaded_at", "arrived_at")),
+        F.col("value").alias("line"),
+    )
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -122,9 +122,9 @@ def test_exports_read_back(spark, data_dir, tmp_path):
     sf = os.path.join(data_dir, "sf0.01")
     out = str(tmp_path / "vec")
     rows = corpus.book_corpus_vectorize(spark, sf, out_dir=out)
-    lines = spark.read.text(os.path.join(out, "libsvm"))
+    lines = spark.read.text(os.path.join(out, "svm_lines"))
     assert lines.count() == rows.count()
-    loaded = spark.read.format("libsvm").option("numFeatures", "200000").load(os.path.join(out, "libsvm"))
+    loaded = spark.read.format("libsvm").option("numFeatures", "200000").load(os.path.join(out, "svm_lines"))
     assert loaded.count() == rows.count()
     corpus_out = str(tmp_path / "corpus")
     books.word_corpus_export(spark, sf, out_dir=corpus_out, single_file=True)
