@@ -13,8 +13,9 @@ smallest hashes. Documents with equal sets form a class, and one of each class g
 Lists are first joined as stars: all members are compared with one leader, the one with most
 hashes in common with others. A member that this leaves outside the largest component of a
 list still has to meet the rest of the list. Documents that share hashes lie together in
-blocks, and such a member is sent to each block once and checked there against all of it. So
-a group of n copies costs about n comparisons, and no pairs are written out but links.
+blocks, and such a member is sent to each block once and checked there against all of it, first
+by sketches and then, where these leave it likely, by full sets. So a group of n copies costs
+about n comparisons, no pairs are written out but links, and only texts of likely pairs move.
 """
 
 from __future__ import annotations
@@ -114,35 +115,79 @@ def _rare_entries(classes: DataFrame, percent: int, least: float) -> DataFrame:
     )
 
 
+Sets = tuple[np.ndarray, np.ndarray]  # the hashes of several sets one after another, and the sets' sizes
+
+
+def _sketches(table: pa.Table) -> Sets:
+    column = table["sketch"].combine_chunks()
+    return column.flatten().to_numpy().view(np.uint64), column.value_lengths().to_numpy()
+
+
+def _full_sets(size: int) -> Callable[[pa.Table], Sets]:
+    def sets(table: pa.Table) -> Sets:
+        parts = list(shingle_sets(table["text"].combine_chunks(), size))
+        return np.concatenate([v for v, _ in parts]), np.concatenate([np.diff(b) for _, b in parts])
+
+    return sets
+
+
+def _shared_hashes(askers: Sets, members: Sets) -> Iterator[np.ndarray]:
+    """For each asker, the number of its hashes that each member has."""
+    values, sizes = members
+    order = np.argsort(values, kind="stable")
+    holder = np.repeat(np.arange(len(sizes)), sizes)[order]
+    hashes, first, times = np.unique(values[order], return_index=True, return_counts=True)
+    asked, asked_sizes = askers
+    for end, n in zip(np.cumsum(asked_sizes), asked_sizes):
+        at = np.minimum(np.searchsorted(hashes, asked[end - n : end]), len(hashes) - 1)
+        at = at[hashes[at] == asked[end - n : end]]
+        shared = np.zeros(len(sizes), np.int64)
+        for part in np.split(at, np.arange(_HASHES_AT_ONCE, len(at), _HASHES_AT_ONCE)):
+            skip = np.repeat(first[part] - np.cumsum(times[part]) + times[part], times[part])
+            shared += np.bincount(holder[skip + np.arange(len(skip))], minlength=len(sizes))
+        yield shared
+
+
+def _likely_in_block(least: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The askers of a block that may be similar to a member of another component, and those members.
+
+    All hashes that two sketches share are counted, so the estimate is never below that for a pair.
+    """
+
+    def compare(askers: pa.Table, members: pa.Table) -> pa.Table:
+        asks, asked = np.zeros(len(askers), bool), np.zeros(len(members), bool)
+        if len(askers) and len(members):
+            own, others = _sketches(askers), _sketches(members)
+            components, component = members["component"].to_numpy(), askers["component"].to_numpy()
+            for i, shared in enumerate(_shared_hashes(own, others)):
+                union = np.minimum(own[1][i] + others[1] - shared, SKETCH)
+                likely = (shared >= least * union) & (components != component[i])
+                asks[i] = likely.any()
+                asked |= likely
+        found = [
+            table.filter(pa.array(chosen)).select(["node", "component", "block"]).append_column("asks", pa.array([role] * chosen.sum(), pa.bool_()))
+            for table, chosen, role in ((askers, asks, True), (members, asked, False))
+        ]
+        return pa.concat_tables(found)
+
+    return compare
+
+
 def _block_links(size: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Compare all ``askers`` with all ``members`` of a block on their full sets.
 
     Gives each asker one link to each other component that it is similar to.
     """
-
-    def flat(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        parts = list(shingle_sets(texts.combine_chunks(), size))
-        return np.concatenate([v for v, _ in parts]), np.concatenate([np.diff(b) for _, b in parts])
+    full_sets = _full_sets(size)
 
     def compare(askers: pa.Table, members: pa.Table) -> pa.Table:
         links: list[tuple[int, int]] = []
         if len(askers) and len(members):
-            values, sizes = flat(members["text"])
-            order = np.argsort(values, kind="stable")
-            holder = np.repeat(np.arange(len(sizes)), sizes)[order]
-            hashes, first, times = np.unique(values[order], return_index=True, return_counts=True)
-            asked, asked_sizes = flat(askers["text"])
+            own, others = full_sets(askers), full_sets(members)
             nodes, components = members["node"].to_numpy(), members["component"].to_numpy()
-            ends = np.cumsum(asked_sizes)
-            own = zip(askers["node"].to_pylist(), askers["component"].to_pylist(), ends - asked_sizes, ends)
-            for node, component, a, b in own:
-                at = np.minimum(np.searchsorted(hashes, asked[a:b]), len(hashes) - 1)
-                at = at[hashes[at] == asked[a:b]]
-                shared = np.zeros(len(sizes), np.int64)
-                for part in np.split(at, np.arange(_HASHES_AT_ONCE, len(at), _HASHES_AT_ONCE)):
-                    skip = np.repeat(first[part] - np.cumsum(times[part]) + times[part], times[part])
-                    shared += np.bincount(holder[skip + np.arange(len(skip))], minlength=len(sizes))
-                similar = (100 * shared >= percent * (sizes + (b - a) - shared)) & (components != component)
+            named = zip(askers["node"].to_pylist(), askers["component"].to_pylist(), own[1])
+            for (node, component, n), shared in zip(named, _shared_hashes(own, others)):
+                similar = (100 * shared >= percent * (others[1] + n - shared)) & (components != component)
                 _, one = np.unique(components[similar], return_index=True)
                 links += [(node, other) for other in nodes[similar][one].tolist()]
         columns = list(zip(*links)) or [[], []]
@@ -151,6 +196,19 @@ def _block_links(size: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.T
     return compare
 
 
+def _meet(
+    askers: DataFrame, members: DataFrame, sets: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``compare`` the askers of each block, some thousand in a task, with all members of the block."""
+    most = askers.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    parts = most // _ASKERS + 1
+    asking = askers.join(sets, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"))
+    asked = members.join(askers.select("block").distinct(), "block", "left_semi").join(sets, "node")
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asked = asked.toDF(*asked.columns)  # columns of its own, as both sides come from the same tables
+    return asking.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(compare, schema)
+
+
 def near_duplicates(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -179,8 +237,10 @@ def near_duplicates(
     entries = kept(_rare_entries(classes, percent, least), "entries")
     listed = kept(entries.select("node").distinct(), "listed")
     sketches = kept(classes.join(listed, "node", "left_semi").select("node", "sketch"), "listed-sketches")
-    texts = chosen.withColumnRenamed("key", "node").join(listed, "node", "left_semi").dropDuplicates(["node"])
-    texts = kept(texts, "texts")
+
+    def texts_of(nodes: DataFrame, name: str) -> DataFrame:
+        found = chosen.withColumnRenamed("key", "node").join(nodes.distinct(), "node", "left_semi")
+        return kept(found.dropDuplicates(["node"]), f"{name}-texts")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs ``a``, ``b`` that are similar, by estimate and then by their full sets."""
@@ -195,6 +255,7 @@ def near_duplicates(
         likely = kept(
             with_both(pairs, sketches, "sketch").where(shared >= least * F.size(union)).select("a", "b"), f"{name}-likely"
         )
+        texts = texts_of(likely.select(F.explode(F.array("a", "b")).alias("node")), name)
         same = _similar(shingle_words, percent)
         return kept(with_both(likely, texts, "text").where(same("text_a", "text_b")).select("a", "b"), f"{name}-links")
 
@@ -228,13 +289,11 @@ def near_duplicates(
     asks = outside.join(met, "hash").where(others).groupBy("node", "n_shingles", "component", "meets").count()
     enough = F.col("count") >= F.when(F.col("n_shingles") >= _LONG, _SHARED // 2).otherwise(1)
     askers = kept(asks.where(enough).select("node", "component", F.col("meets").alias("block")), "askers")
-    most = askers.groupBy("block").count().agg(F.max("count")).first()[0] or 0
-    parts = most // _ASKERS + 1
-    askers = askers.join(texts, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"))
-    asked = blocks.join(askers.select("block").distinct(), "block", "left_semi").join(texts, "node")
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    pairs = askers.groupBy("block", "part").cogroup(asked.groupBy("block", "part"))
-    rest = kept(pairs.applyInArrow(_block_links(shingle_words, percent), "a bigint, b bigint"), "rest-links")
+    role = "node bigint, component bigint, block bigint, asks boolean"
+    likely = kept(_meet(askers, blocks.drop("n_shingles"), sketches, _likely_in_block(least), role).distinct(), "rest-likely")
+    askers, members = likely.where("asks"), likely.where("not asks")
+    texts = texts_of(likely.select("node"), "rest")
+    rest = kept(_meet(askers, members, texts, _block_links(shingle_words, percent), "a bigint, b bigint"), "rest-links")
     links = links.unionByName(rest)
 
     found = classes.select("set_a", "set_b", "node").join(component_of(links), "node", "left")
