@@ -33,8 +33,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten or more documents share; documents with nothing left go."""
-    cleaned = line_runs.drop_common_lines(docs, min_documents=10)
+    """Leave a line that ten or more documents share in the first of them; documents with nothing left go.
+
+    So one copy of an often repeated text stays whole.
+    """
+    cleaned = line_runs.drop_common_lines(docs, min_documents=10, keep_first_by="doc_id")
     columns = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")}
     kept = cleaned.where(F.col("kept_text").rlike(r"[^ \t-\r]"))
     return kept.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

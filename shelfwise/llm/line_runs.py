@@ -66,8 +66,8 @@ class LineRuns:
         return self._merged(runs).where(F.col("n_documents") >= self._min).select(*KEY)
 
 
-def _text_key(text: Column) -> list[Column]:
-    return [F.xxhash64(text).alias(TEXT[0]), F.xxhash64(F.lit(1), text).alias(TEXT[1])]
+def _text_key(*text: Column) -> list[Column]:
+    return [F.xxhash64(*text).alias(TEXT[0]), F.xxhash64(F.lit(1), *text).alias(TEXT[1])]
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +80,10 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = pa.array(text)
             columns = [batch[TEXT[0]].take(at), batch[TEXT[1]].take(at), pa.array(number, pa.int32())]
             columns += [pa.array(x.view(np.int64)) for x in (a, b)] + [pa.array(first)]
-            yield pa.RecordBatch.from_arrays(columns, [*TEXT, "line_no", *KEY, "first"])
+            names = [*TEXT, "line_no", *KEY, "first"]
+            if "rank" in batch.schema.names:
+                columns, names = [*columns, batch["rank"].take(at)], [*names, "rank"]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 @F.arrow_udf(T.StringType())
@@ -92,22 +95,41 @@ def _without_lines(text: pa.Array, numbers: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
+def _but_in_first(shared: DataFrame, folder: str) -> DataFrame:
+    """The occurrences of common lines outside the one document that keeps each."""
+    shared = written(shared, os.path.join(folder, "shared"))
+    order = F.struct(F.col("rank").isNull(), "rank", *TEXT)  # a null rank comes last
+    keepers = shared.groupBy(*KEY).agg(F.min(order).alias("keeper"))
+    elsewhere = (F.col(TEXT[0]) != F.col("keeper")[TEXT[0]]) | (F.col(TEXT[1]) != F.col("keeper")[TEXT[1]])
+    return shared.join(keepers, KEY).where(elsewhere)
+
+
 def drop_common_lines(
-    docs: DataFrame, *, text: str = "text", min_documents: int = 10, batches: int = 4, fanout: int = 2
+    docs: DataFrame,
+    *,
+    text: str = "text",
+    min_documents: int = 10,
+    keep_first_by: str | None = None,
+    batches: int = 4,
+    fanout: int = 2,
 ) -> DataFrame:
     """All rows and columns of ``docs`` in a struct ``row``, with their text less its common lines.
 
     A line is common if its key, the line without white space at its ends and with A-Z
     lower-cased, is in at least ``min_documents`` rows; blank lines never are. All of a common
-    line's occurrences go, the first included. Adds ``kept_text``, ``n_lines`` (before) and
-    ``n_dropped``. A null text counts as one empty line and becomes empty. Texts are told apart by
-    a 128-bit hash, so repeated rows, null keys and any column names are fine.
+    line's occurrences go, the first included; with ``keep_first_by``, the document with the
+    smallest value in that column keeps the line, and rows equal in it and in text are one
+    document. Adds ``kept_text``, ``n_lines`` (before) and ``n_dropped``. A null text counts as one
+    empty line and becomes empty. Texts are told apart by a 128-bit hash, so repeated rows, null
+    keys and any column names are fine.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "line-runs")
     whole = F.coalesce(F.col("row")[text], F.lit(""))
-    texts = docs.select(F.struct("*").alias("row")).select("row", *_text_key(whole))
-    lines = texts.select(whole.alias("text"), *TEXT).mapInArrow(_lines, _LINES)
+    rank = [F.col("row")[keep_first_by].alias("rank")] if keep_first_by else []
+    texts = docs.select(F.struct("*").alias("row")).select("row", *_text_key(whole, *rank))
+    schema = _LINES + (f", rank {docs.schema[keep_first_by].dataType.simpleString()}" if keep_first_by else "")
+    lines = texts.select(whole.alias("text"), *TEXT, *rank).mapInArrow(_lines, schema)
     lines = written(lines, os.path.join(folder, "lines"))
 
     runs = LineRuns(spark, folder, min_documents, fanout)
@@ -115,7 +137,10 @@ def drop_common_lines(
     for i in range(batches):
         runs.add(lines.where(F.col("first") & (batch == i)).groupBy(*KEY).agg(F.count("*").alias("n_documents")))
 
-    dropped = lines.join(runs.common(), KEY, "left_semi").groupBy(*TEXT).agg(F.collect_set("line_no").alias("gone"))
+    shared = lines.join(runs.common(), KEY, "left_semi")
+    if keep_first_by:
+        shared = _but_in_first(shared, folder)
+    dropped = shared.groupBy(*TEXT).agg(F.collect_set("line_no").alias("gone"))
     joined = texts.join(dropped.hint("shuffle_hash"), TEXT, "left")
     hit = F.col("gone").isNotNull()
     return joined.select(

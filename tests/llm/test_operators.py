@@ -224,3 +224,20 @@ def test_pipeline_keeps_columns_and_whole_documents(spark, data_dir):
         assert kept.columns == docs.columns
         docs = kept
     assert 0 < docs.count() < 200
+
+
+def test_pipeline_keeps_one_of_many_copies(spark):
+    copied = "\n".join(" ".join(f"the word{i * 9 + j} is" for j in range(9)) for i in range(6))
+    own = "\n".join(" ".join(f"that term{i * 9 + j} was" for j in range(9)) for i in range(6))
+    docs = _docs(spark, [own, *[copied] * 12], ["en"] * 13)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {0: own, 1: copied}
+
+
+def test_common_lines_stay_in_the_first_document(spark):
+    texts = ["own a\nshared", "own b\n Shared\nshared ", "shared", None, "shared"]
+    docs = _docs(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") > 0, 9 - F.col("doc_id")))
+    found = line_runs.drop_common_lines(docs, min_documents=3, keep_first_by="doc_id")
+    kept = {r.doc_id: (r.kept_text, r.n_dropped) for r in found.select("row.doc_id", "kept_text", "n_dropped").collect()}
+    assert kept == {None: ("own a", 1), 8: ("own b", 2), 7: ("", 1), 6: ("", 0), 5: ("shared", 0)}
