@@ -21,9 +21,11 @@ from shelfwise.session import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language is recognised; null and letterless texts go."""
-    model = language_codes.train(docs)
-    return docs.where(model.predict(F.col("text"))["lang"] != language_codes.UNKNOWN)
+    """Keep documents whose language is recognised; null and letterless texts go.
+
+    Without any labels to learn from, all others stay.
+    """
+    return docs.where(language_codes.train(docs).recognises(F.col("text")))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -107,6 +107,12 @@ class LanguageModel:
 
         return language(text)
 
+    def recognises(self, text: Column) -> Column:
+        """Whether a text has a language; if none was learned, every text with a letter may have one."""
+        if not self.languages:
+            return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+        return self.predict(text)["lang"] != UNKNOWN
+
 
 def train(docs: DataFrame, *, text: str = "text", lang: str = "lang", rows_per_language: int = 3000) -> LanguageModel:
     """Learn from about ``rows_per_language`` whole texts of each language.

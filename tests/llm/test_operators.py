@@ -241,3 +241,10 @@ def test_common_lines_stay_in_the_first_document(spark):
     found = line_runs.drop_common_lines(docs, min_documents=3, keep_first_by="doc_id")
     kept = {r.doc_id: (r.kept_text, r.n_dropped) for r in found.select("row.doc_id", "kept_text", "n_dropped").collect()}
     assert kept == {None: ("own a", 1), 8: ("own b", 2), 7: ("", 1), 6: ("", 0), 5: ("shared", 0)}
+
+
+def test_pipeline_keeps_documents_without_language_labels(spark):
+    docs = _docs(spark, ["some words", None, "12 34", "", "漢字"])
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 4}
+    labelled = docs.withColumn("lang", F.when(F.col("doc_id") == 0, "en"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, labelled, "").collect()} == {0, 4}
