@@ -34,13 +34,13 @@ from shelfwise.llm.perfect_hash import mix
 from shelfwise.llm.scratch import new_folder, written
 from shelfwise.llm.text_hashes import shingle_sets
 
-SKETCH = 64
+SKETCH = 128
 _BLOCK = 1024  # members of a block, about
 _SHARED = 8  # hashes that two similar documents have in common among their entries
 _LONG = 50  # shingles from which on a document and all similar to it have that many entries
 _ASKERS = 4096  # documents that meet a block in one task
 _HASHES_AT_ONCE = 1000  # hashes of a long text looked up in a block together
-_SIGMAS = 4  # a pair at the threshold is missed if its sketches are this far off
+_SIGMAS = 6  # a pair at the threshold is missed if its sketches are this far off: 3 in 100 million
 _SKETCHED = "key bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
 
 

@@ -248,3 +248,11 @@ def test_pipeline_keeps_documents_without_language_labels(spark):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 4}
     labelled = docs.withColumn("lang", F.when(F.col("doc_id") == 0, "en"))
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, labelled, "").collect()} == {0, 4}
+
+
+def test_a_similar_pair_with_unlike_sketches_is_linked(spark):
+    # Made up so that one text has 800 of the other's 1,000 words, but only 38 of the 64 with the smallest hashes.
+    words = [f"w{i}" for i in np.random.default_rng(8589).permutation(1000)]
+    docs = _docs(spark, [" ".join(words[:800]), " ".join(words)])
+    found = near_duplicates.near_duplicates(docs, shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 0}
