@@ -240,14 +240,16 @@ def run_daily_chapter_counts(
 ) -> None:
     """Distinct chapter lines per book and publish day, counted as they arrive.
 
-    The watermark follows ``arrived_at``, which no wrong publish time can push ahead. Copies
-    of a text are dropped if they arrive within ``lateness`` of the first; then the text
-    leaves the state store. Counts stay there, one for each book and day.
+    A line counts if it arrives up to ``lateness`` after its publish time. The watermark follows
+    ``arrived_at``, which no wrong publish time can push ahead. Copies of a text are dropped if they
+    arrive within ``lateness`` of the first; then the text leaves the state store, and copies that
+    come later no longer count. Counts stay there, one for each book and day.
     """
     lines = _source(spark, source, schema, files_per_trigger).where(F.col("line") != "")
     chapters = (
         parse_chapter_lines(lines)
         .where(F.col("reason").isNull() & F.col("published_at").isNotNull())
+        .where(F.col("arrived_at") <= F.col("published_at") + F.expr(f"interval {lateness}"))
         .select("line", "gid", "published_at", "arrived_at")
         .withWatermark("arrived_at", lateness)
         .dropDuplicatesWithinWatermark(["line"])

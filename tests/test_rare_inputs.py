@@ -87,3 +87,16 @@ def test_a_line_from_the_future_does_not_drop_later_ones(spark, tmp_path):
         run_daily_chapter_counts(spark, str(source), rows.schema, out, state)
     found = daily_chapter_counts(spark, out).agg(F.sum("n_chapters"), F.count("*")).first()
     assert tuple(found) == (3, 3)
+
+
+def test_a_copy_that_arrives_weeks_later_is_not_counted_again(spark, tmp_path):
+    schema = "line_id long, arrived_at timestamp, line string"
+    source, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
+    first = f"bk1\t{DAY:%Y-%m-%d}\tw\tt\t{DAY:%Y-%m-%d} 00:00:00"
+    for i, days in enumerate((0, 20, 21)):
+        published = DAY + dt.timedelta(days)
+        line = first if i == 2 else f"bk1\t{published:%Y-%m-%d}\tw\tt\t{published:%Y-%m-%d} 00:00:00"
+        rows = spark.createDataFrame([(i, published + dt.timedelta(hours=1), line)], schema)
+        rows.coalesce(1).write.mode("append").parquet(source)
+        run_daily_chapter_counts(spark, source, rows.schema, out, state)
+    assert sorted(r.n_chapters for r in daily_chapter_counts(spark, out).collect()) == [1, 1]
