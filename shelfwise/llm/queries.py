@@ -18,6 +18,7 @@ from shelfwise.llm import (
     token_shards,
     url_cascade,
     vector_search,
+    whitening,
 )
 from shelfwise.llm.scratch import new_folder
 from shelfwise.session import read_table
@@ -124,3 +125,23 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with a SentencePiece vocabulary and check that decoding restores it."""
     docs = read_table(spark, folder, "documents")
     return piece_tokenizer.encode_documents(docs, tokenizer_path("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, in 1/64 steps.
+
+    ``deviation`` is the squared distance from the mean, times the squared number of vectors: so
+    it is a whole number and exact. It raises an error if that outgrows 64 bits.
+    """
+    rows = read_table(spark, folder, "embeddings").where(vector_search.is_finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: (F.floor(x.cast("double") * 64) + 1_000_000).cast("long"))
+    rows = rows.select("vec_id", steps.alias("steps"))
+    n = rows.count()
+    sums = rows.select(F.posexplode("steps").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("s"))
+    total = F.lit([r.s for r in sums.orderBy("i").collect()]).cast("array<long>")
+    off = F.zip_with("steps", total, lambda x, s: x * F.lit(n).cast("long") - s)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda a, d: a + d * d)
+    whole = rows.select(F.struct("vec_id", deviation.alias("deviation")).alias("row"), "steps")
+    return whitening.whiten(whole, 32, key="row", vector="steps").select(
+        "row.vec_id", "component", "n", "row.deviation", "whitened", "explained", "identity_error"
+    )
