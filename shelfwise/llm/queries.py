@@ -14,6 +14,7 @@ from shelfwise.llm import (
     near_duplicates,
     piece_tokenizer,
     quality_cascade,
+    repeated_passages,
     sequence_packing,
     token_shards,
     url_cascade,
@@ -60,6 +61,14 @@ def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every run of 50 words that an earlier document has and fingerprint what each document keeps."""
+    docs = read_table(spark, folder, "documents")
+    return repeated_passages.drop_repeated_passages(docs, 50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Put all documents into eight shards of nearly equal bytes, words and rows."""
     placed = balanced_shards.assign_shards(read_table(spark, folder, "documents"), 8)

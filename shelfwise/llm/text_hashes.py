@@ -57,6 +57,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: i
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def run_hashes(values: np.ndarray, size: int, which: int = 0) -> np.ndarray:
+    """A 64-bit hash of each ``size`` values in a row; there are none in a shorter array."""
+    n = len(values)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    up, down = _powers(which, max(10, n.bit_length()))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * up[:n], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: n - size + 1])
+
+
 def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the n + 1 bounds of each text's words."""
     solid = ~IS_SPACE[data]
