@@ -1,8 +1,8 @@
 """Sharding by vector bin packing: bytes, tokens and rows are balanced together.
 
-Rows with equal texts form a group and stay together, unless the group alone would weigh
-down a shard; then it is split. Groups are first gathered into a fixed number of cells by
-their hash. The cells, heaviest first, go to the shard where the dot product of the cell
+Rows with equal texts form a group and stay together, unless the group alone is larger than
+a shard; then it is split. Large groups are cells of their own, and the others are gathered
+into a fixed number of cells by their hash. The cells, heaviest first, go to the shard where the dot product of the cell
 and the shard's residual capacity is highest. Only the cells' sums, whose number doesn't
 grow with the data, reach the driver.
 """
@@ -19,7 +19,7 @@ from shelfwise.llm.scratch import new_folder, written
 
 MEASURES = ["n_bytes", "n_tokens", "n_rows"]
 _CELLS = 4096
-_PARTS = 1024  # a group with more than this part of everything is split
+_PARTS = 1024  # a group with more than this part of everything is a cell of its own
 
 
 def place_cells(cells: np.ndarray, n_shards: int) -> np.ndarray:
@@ -57,11 +57,12 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, *, key: str = "doc_id", te
     sums = [F.sum(m).alias(m) for m in MEASURES]
     total = rows.agg(*sums).first()
     part = F.greatest(*(F.col(m) * F.lit(_PARTS / max(total[m] or 0, 1)) for m in MEASURES))
+    pieces = F.when(part > _PARTS / n_shards, F.ceil(part)).otherwise(1)
     heavy = (
         rows.groupBy("text_a", "text_b")
         .agg(*sums)
         .where((part > 1) & (F.col("n_rows") > 1))
-        .select("text_a", "text_b", F.ceil(part).alias("parts"))
+        .select("text_a", "text_b", pieces.alias("parts"))
     )  # at most _PARTS groups for each measure
     hashed = F.pmod("text_a", F.lit(_CELLS)).cast("string")
     split = F.concat_ws(":", "text_a", "text_b", F.pmod(F.xxhash64("row_id"), F.col("parts")))
