@@ -15,10 +15,15 @@ DEFAULT_SEED = 11
 DEFAULT_TRAIN_PER_10000 = 6000
 
 
-def key_bucket(key: Column, seed: int = DEFAULT_SEED) -> Column:
-    """First 8 hex digits of MD5 over ``'<seed>:<key>'`` as an unsigned integer, modulo 10000."""
+def key_digest(key: Column, seed: int = DEFAULT_SEED) -> Column:
+    """First 8 hex digits of MD5 over ``'<seed>:<key>'`` as an unsigned integer."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(10000)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def key_bucket(key: Column, seed: int = DEFAULT_SEED) -> Column:
+    """The digest of a key modulo 10000."""
+    return key_digest(key, seed) % F.lit(10000)
 
 
 def is_train(key: Column, seed: int = DEFAULT_SEED, train_per_10000: int = DEFAULT_TRAIN_PER_10000) -> Column:

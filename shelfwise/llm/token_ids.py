@@ -3,14 +3,13 @@
 A byte-level BPE tokenizer never lets a token run from a non-space character into
 white space, so a text whose words are parted by single spaces or line ends may be
 cut there and its words encoded on their own. Words repeat a lot, so a worker
-remembers the ids of those it has met; what it remembers is bounded and can be
+remembers the ids of those it has met lately; what it remembers is bounded and can be
 dropped at any time. Any other text is encoded as it stands.
 """
 
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -18,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-_IRREGULAR = re.compile(r"[^\S \n]|\s\s")
-_MAX_REMEMBERED = 600_000
+_REMEMBERED = 200_000
 _MAX_WORD = 64
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 _WORDS_AT_ONCE = 2000
 
 
@@ -43,22 +42,29 @@ class TextEncoder:
         # The names of special tokens inside a text are ordinary text.
         self._tokenizer.encode_special_tokens = True
         self.dtype = id_dtype(self._tokenizer.get_vocab_size())
-        self._line_end = self._ids("\n")
+        self._line_end = self._ids("\n")[0]
+        pieces = sorted((i, piece) for piece, i in self._tokenizer.get_vocab().items())
+        self._opens_word = np.array([piece[0] == _SPACE for _, piece in pieces])
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+        # The call for one text also works out where each token stands, which takes longer.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words with the space or line end before them, encoded as lines of one text."""
+        """Ids of words, encoded as one text; each has a line end before it or else gets a space."""
         found, size = {}, self.dtype.itemsize
-        for i in range(0, len(words), _WORDS_AT_ONCE):
-            part = words[i : i + _WORDS_AT_ONCE]
-            ids = self._ids("".join(w if w[0] == "\n" else f"\n {w}" for w in part))
-            at = np.flatnonzero(ids == self._line_end[0]) * size
-            raw = ids.tobytes()
-            for word, start, end in zip(part, at.tolist(), [*at[1:].tolist(), len(raw)], strict=True):
-                found[word] = raw[start if word[0] == "\n" else start + size : end]
+        after_line = [w for w in words if w[0] == "\n"]
+        after_space = [w for w in words if w[0] != "\n"]
+        for group, before in ((after_line, ""), (after_space, " ")):
+            for i in range(0, len(group), _WORDS_AT_ONCE):
+                part = group[i : i + _WORDS_AT_ONCE]
+                ids = self._ids(before + before.join(part))
+                at = np.flatnonzero(self._opens_word[ids] if before else ids == self._line_end) * size
+                raw = ids.tobytes()
+                for word, start, end in zip(part, at.tolist(), [*at[1:].tolist(), len(raw)], strict=True):
+                    found[word] = raw[start:end]
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -66,22 +72,27 @@ class TextEncoder:
         return [ids for part in in_parts(texts, 1 << 17) for ids in self._encode(part)]
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        lines = [f"\n{t}" if t else "" for t in texts]
         cut = [
-            t.replace("\n", " \n").split(" ")[1:] if t and not _IRREGULAR.search(f"{t}\n") else None
-            for t in lines
+            f"\n{t}".replace("\n", " \n").split(" ")[1:]
+            if t and len(t.split()) == t.count(" ") + t.count("\n") + 1
+            else None
+            for t in texts
         ]
         known, size = self._known, self.dtype.itemsize
         new = set(chain.from_iterable(filter(None, cut))).difference(known)
-        known.update(self._learn(list(new)))
+        older = self._older
+        again = {w: older[w] for w in new if w in older}
+        known.update(again)
+        known.update(self._learn([w for w in new if w not in again]))
         ids = [
-            b"".join(map(known.__getitem__, words))[size:] if words else self._ids(line[1:]).tobytes()
-            for words, line in zip(cut, lines)
+            b"".join(map(known.__getitem__, words))[size:] if words else self._ids(t or "").tobytes()
+            for words, t in zip(cut, texts)
         ]
-        full = len(known) > _MAX_REMEMBERED
         for word in new:
-            if full or len(word) > _MAX_WORD:
+            if len(word) > _MAX_WORD:
                 del known[word]
+        if len(known) > _REMEMBERED:
+            self._known, self._older = {}, known
         return ids
 
 
