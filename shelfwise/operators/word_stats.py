@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,25 @@ def frequent_words(occurrences: DataFrame, share: float = 0.001) -> DataFrame:
     counted = occurrences.groupBy("word").agg(F.count("*").alias("n_estimate"))
     total = counted.agg(F.sum("n_estimate")).scalar()
     return counted.where(F.col("n_estimate") >= F.lit(share) * total)
+
+
+def token_lengths(corpus: DataFrame) -> DataFrame:
+    """Per category: rows, tokens, and smallest, mean, median, 95th percentile and largest tokens of a row.
+
+    Percentiles are exact: the smallest length that so many rows do not exceed. They come from the
+    number of rows of each length, so no category's rows meet in one task.
+    """
+    counts = corpus.groupBy("category", F.size("tokens").cast("bigint").alias("length")).agg(F.count("*").alias("n"))
+    every = Window.partitionBy("category")
+    up_to = F.sum("n").over(every.orderBy("length").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("up_to", up_to).withColumn("n_rows", F.sum("n").over(every))
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("n_rows") * p, F.col("length")))
+
+    n_rows, n_tokens = F.sum("n"), F.sum(F.col("n") * F.col("length"))
+    return ranked.groupBy("category").agg(
+        n_rows.alias("n_rows"), n_tokens.alias("n_tokens"), F.min("length").alias("min_tokens"),
+        (n_tokens / n_rows).alias("mean_tokens"), percentile(50).alias("median_tokens"),
+        percentile(95).alias("p95_tokens"), F.max("length").alias("max_tokens"),
+    )

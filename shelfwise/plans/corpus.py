@@ -33,7 +33,7 @@ from shelfwise.operators.word_index import (
     word_category_counts as counts_of,
     word_category_index as index_of,
 )
-from shelfwise.operators.word_stats import frequent_words, vocabulary_per_category
+from shelfwise.operators.word_stats import frequent_words, token_lengths, vocabulary_per_category
 from shelfwise.session import job_dir, read_table
 from shelfwise.sources.corpus import corpus_records, trainable_rows
 from shelfwise.sources.text_sink import binary_libsvm_line, tfidf_line, word_index_line, write_lines
@@ -97,6 +97,11 @@ def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequent_words(token_category_explode(spark, base_dir), share=0.001)
 
 
+def corpus_token_length_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tokens the rows of each category have, to choose the width of hashed features."""
+    return token_lengths(word_corpus_parse(spark, base_dir))
+
+
 def trainable_corpus_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trainable rows with their tokens as one sentence."""
     return trainable_rows(_lines(spark, base_dir))
@@ -210,10 +215,8 @@ def book_corpus_vectorize(spark: SparkSession, base_dir: str, out_dir: str | Non
     return rows.select("line_id", "gid", "category", "label", "buckets", "weights")
 
 
-def book_score_saved_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train on every trainable row, save model and label dictionary, reload both and
-    predict a category for every valid row that cannot be trained on."""
-    folder = job_dir(spark, "book_score_saved_model", out_dir)
+def saved_category_model(spark: SparkSession, base_dir: str, folder: str) -> tuple[LabelledNB, DataFrame]:
+    """Train on every trainable row, save the model and its label dictionary, and load both back."""
     train = presence_rows(spark, base_dir).select(
         F.col("label").cast("double").alias("label"),
         F.col("buckets").alias("indices"),
@@ -221,9 +224,13 @@ def book_score_saved_model(spark: SparkSession, base_dir: str, out_dir: str | No
     )
     fit_nb(train, width=DEFAULT_WIDTH).save(os.path.join(folder, "model"))
     category_label_dictionary(spark, base_dir).write.mode("overwrite").parquet(os.path.join(folder, "labels"))
+    return LabelledNB.load(spark, os.path.join(folder, "model")), spark.read.parquet(os.path.join(folder, "labels"))
 
-    model = LabelledNB.load(spark, os.path.join(folder, "model"))
-    dictionary = spark.read.parquet(os.path.join(folder, "labels"))
+
+def book_score_saved_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on every trainable row, save model and label dictionary, reload both and
+    predict a category for every valid row that cannot be trained on."""
+    model, dictionary = saved_category_model(spark, base_dir, job_dir(spark, "book_score_saved_model", out_dir))
     others = (
         word_corpus_parse(spark, base_dir)
         .where((F.col("fee_flag") != "1") | (F.col("category") == ""))

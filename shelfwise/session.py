@@ -26,16 +26,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or folder with the columns of a table of delivered lines.
 
-    ``line_id`` is a hash of file name and line, so it is the same however the files are split;
-    equal lines of one file share it. The time of arrival, under each name that a table of lines
-    has for it, is the file's modification time.
+    ``line_id`` is a hash of file name, line and the number of the copy, so equal lines stay apart
+    and ids don't depend on how the files are split. The time of arrival, under each name that a
+    table of lines has for it, is the file's modification time.
     """
-    arrived = F.col("_metadata.file_modification_time")
-    return spark.read.text(path).select(
-        F.xxhash64("_metadata.file_name", "value").alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        *(arrived.alias(c) for c in ("received_at", "loaded_at", "arrived_at")),
-        F.col("value").alias("line"),
+    name, arrived = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
+    lines = spark.read.text(path).select(name.alias("file_name"), arrived.alias("arrived_at"), F.col("value").alias("line"))
+    # Copies are counted before they move, so a very common line is no burden.
+    counted = lines.groupBy("file_name", "arrived_at", "line").agg(F.count("*").alias("n"))
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(
+        F.xxhash64("file_name", "line", "copy").alias("line_id"),
+        "file_name",
+        *(F.col("arrived_at").alias(c) for c in ("received_at", "loaded_at", "arrived_at")),
+        "line",
     )
 
 

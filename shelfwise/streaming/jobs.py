@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from shelfwise.operators.catalogue import SnapshotTable, merge_item_versions, public_view
 from shelfwise.operators.census_encode import encode_census
+from shelfwise.operators.held_out import clean_words, distinct_buckets
+from shelfwise.operators.nb import LabelledNB
 from shelfwise.operators.word_index import token_occurrences, word_category_counts
 from shelfwise.sources.census import CENSUS_COLUMNS, parse_census_lines
 from shelfwise.sources.chapters import parse_chapter_lines
@@ -279,3 +281,63 @@ def daily_chapter_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current ``gid, day, n_chapters``."""
     updates = read_batches(spark, os.path.join(out_dir, "updates"), "gid string, day date, n_chapters bigint")
     return latest_per_key(updates, ["gid", "day"], ["n_chapters"])
+
+
+# ---------------------------------------------------------------- predicted category of each book
+
+
+def run_book_categories(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    model: LabelledNB | None,
+    categories: dict[float, str],
+    out_dir: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+) -> None:
+    """Keep each book's most probable category current while its chapters arrive.
+
+    A book's score for a category adds up over its chapters, so the state holds a sum for each
+    category and book, and the order of arrival doesn't matter. Copies of a chapter line count
+    once, however late they come: the state store keeps a digest of each line. Choose
+    ``RocksDBStateStoreProvider`` for it where lines outgrow memory.
+
+    ``categories`` names the model's labels. Without a model, chapters are counted only.
+    """
+    lines = _source(spark, source, schema, files_per_trigger).where(F.col("line") != "")
+    chapters = parse_chapter_lines(lines.withColumn("digest", F.sha2("line", 256))).where("reason is null")
+    buckets = F.array_sort(distinct_buckets(clean_words(F.col("keywords"))))
+    features = chapters.dropDuplicates(["digest"]).select("gid", buckets.alias("indices"))
+    labels, priors, gains = [], [], []
+    if model is not None:
+        labels, priors = model.labels, model.model.pi.toArray().tolist()
+        ones = F.transform("indices", lambda _: F.lit(1.0))
+        scored = model.model.transform(model.vectors(features.withColumn("values", ones)))
+        features = scored.select("gid", F.unwrap_udt("rawPrediction")["values"].alias("scores"))
+        gains = [F.sum(F.get("scores", i) - prior).alias(f"gain_{i}") for i, prior in enumerate(priors)]
+    books = features.groupBy("gid").agg(F.count("*").alias("n_chapters"), *gains)
+    # Labels ascend, so the first of equal scores is the lower one.
+    scores = [F.round(F.col(f"gain_{i}") + prior, 6) for i, prior in enumerate(priors)]
+    names = F.lit([categories[x] for x in labels]).cast("array<string>")
+    best = F.get(names, (F.array_position(F.array(*scores), F.array_max(F.array(*scores))) - 1).cast("int")) if labels else F.lit(None)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("gid", "n_chapters", best.cast("string").alias("predicted_category"))
+        write_batch(rows, os.path.join(out_dir, "updates"), batch_id)
+
+    q = (
+        books.writeStream.outputMode("update")
+        .foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q)
+
+
+def book_categories(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current ``gid, n_chapters, predicted_category``."""
+    schema = "gid string, n_chapters bigint, predicted_category string"
+    updates = read_batches(spark, os.path.join(out_dir, "updates"), schema)
+    return latest_per_key(updates, ["gid"], ["n_chapters", "predicted_category"])

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import math
 import os
+from collections import Counter, defaultdict
 
 import duckdb
 
@@ -43,3 +45,23 @@ def duckdb_rows(sql: str, sf_dir: str, tables: list[str], columns):
         d = dict(zip(names, row))
         out.append(tuple(_plain(d[c]) for c in columns))
     return sorted(out, key=repr)
+
+
+def predicted(training, buckets, width=200_000, a=1.0):
+    """Fit naive Bayes on ``(category, buckets)`` rows and return the best category for ``buckets``."""
+    rows = Counter(c for c, _ in training)
+    sums = defaultdict(Counter)
+    for c, held in training:
+        sums[c].update(held)
+    scores = []
+    for c, n in rows.items():
+        total = sum(sums[c].values())
+        score = math.log((n + a) / (len(training) + a * len(rows)))
+        score += sum(math.log((sums[c][b] + a) / (total + a * width)) for b in buckets)
+        scores.append((-round(score, 6), c))
+    return min(scores)[1] if scores else None
+
+
+def key_digest(key):
+    """The number that decides on which side or in which fold a key falls."""
+    return int(hashlib.md5(f"11:{key}".encode()).hexdigest()[:8], 16)

@@ -136,3 +136,16 @@ def test_document_language_accuracy(spark, data_dir):
     rows = document_language_nb(spark, os.path.join(data_dir, "sf0.01")).collect()
     assert sum(r["n_test"] for r in rows) == 422
     assert sum(r["n_correct"] for r in rows) == 418
+
+
+def test_token_length_profile(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.01")
+    lengths = {}
+    for r in corpus.word_corpus_parse(spark, sf).collect():
+        lengths.setdefault(r.category, []).append(len(r.tokens))
+    expected = set()
+    for category, n in lengths.items():
+        n.sort()
+        at = [n[-(-len(n) * p // 100) - 1] for p in (50, 95)]
+        expected.add((category, len(n), sum(n), n[0], sum(n) / len(n), *at, n[-1]))
+    assert {tuple(r) for r in corpus.corpus_token_length_profile(spark, sf).collect()} == expected
