@@ -30,9 +30,15 @@ class LabelledLR:
     labels: list[float]
     width: int
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``: the label of the most probable class."""
+    def predict(self, rows: DataFrame, margin: str | None = None) -> DataFrame:
+        """Add ``prediction``: the label of the most probable class.
+
+        With two classes, ``margin`` names a column for the log odds of the row's own label.
+        """
         scored = self.model.transform(with_vectors(rows, self.width))
+        if margin:
+            own = F.array_position(F.lit(self.labels), F.col("label")).cast("int") - 1
+            scored = scored.withColumn(margin, F.get(F.unwrap_udt("rawPrediction")["values"], own))
         label = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
         return scored.withColumn("prediction", label).drop("features", "rawPrediction", "probability")
 
@@ -48,8 +54,16 @@ class LabelledLR:
         return cls(LogisticRegressionModel.load(os.path.join(folder, "model")), saved.labels, saved.width)
 
 
-def fit_logistic(rows: DataFrame, width: int, max_iter: int = 100, tol: float = 1e-6) -> LabelledLR:
-    """Fit on ``label, indices, values`` rows: no intercept, no penalty, multinomial for K > 2."""
+def fit_logistic(
+    rows: DataFrame, width: int, max_iter: int = 100, tol: float = 1e-6, max_partitions: int = 256
+) -> LabelledLR:
+    """Fit on ``label, indices, values`` rows: no intercept, no penalty, multinomial for K > 2.
+
+    In every iteration each partition returns a dense gradient of K x ``width`` numbers, so rows that
+    lie in more than ``max_partitions`` are dealt anew to so many. All of them are learned from.
+    """
+    if rows.rdd.getNumPartitions() > max_partitions:
+        rows = rows.repartition(max_partitions)
     labels = sorted(r.label for r in rows.select("label").distinct().collect())
     lr = LogisticRegression(
         labelCol="class_rank",
