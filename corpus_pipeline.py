@@ -21,7 +21,7 @@ from shelfwise.session import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language is recognised; null and letterless texts go.
+    """Keep documents in a language that others are labelled with; null and letterless texts go.
 
     Without any labels to learn from, all others stay.
     """

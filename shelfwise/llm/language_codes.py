@@ -22,11 +22,14 @@ from shelfwise.llm.text_hashes import LOWER, text_bytes
 
 WIDTH_BITS = 13
 UNKNOWN = "und"
+# A bit without evidence costs ln 2 = 0.69. Clean texts of a learned language stay below 0.4.
+_MOST_LOSS = 0.55
 PREDICTED = T.StructType(
     [
         T.StructField("lang", T.StringType()),
         T.StructField("score", T.DoubleType()),
         T.StructField("ambiguous", T.BooleanType()),
+        T.StructField("fits", T.BooleanType()),
     ]
 )
 
@@ -70,7 +73,7 @@ class LanguageModel:
     weights: np.ndarray
     margins: np.ndarray
 
-    def _judge(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _judge(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         for _, data, bounds in text_bytes(texts):
             grams, sizes = _trigrams(data, bounds), np.maximum(np.diff(bounds), 1)
             bits = np.zeros((len(sizes), self.code.shape[1]))
@@ -82,10 +85,12 @@ class LanguageModel:
             chance /= chance.sum(1, keepdims=True)
             ranked = np.sort(chance, 1)
             second = ranked[:, -2] if ranked.shape[1] > 1 else np.zeros(len(ranked))
-            yield chance.argmax(1), ranked[:, -1], ranked[:, -1] < 1.5 * second
+            yield chance.argmax(1), ranked[:, -1], ranked[:, -1] < 1.5 * second, loss.min(1) < _MOST_LOSS
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang``, ``score`` (0 to 1) and ``ambiguous`` for each text.
+        """A struct of ``lang``, ``score`` (0 to 1), ``ambiguous`` and ``fits`` for each text.
+
+        ``fits`` is false if even the nearest codeword is far from what the classifiers say.
 
         A null text and one without a letter are ``und`` with score 0, as is every text if no
         language was learned.
@@ -98,20 +103,20 @@ class LanguageModel:
             if not model.languages or not len(texts):
                 lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
                 return pa.StructArray.from_arrays(
-                    [pa.array(lang, pa.string()), pa.array(score), pa.array(score > 0)], PREDICTED.names
+                    [pa.array(lang, pa.string()), pa.array(score), pa.array(score > 0), pa.array(score > 0)], PREDICTED.names
                 )
-            best, score, close = (np.concatenate(x) for x in zip(*model._judge(texts)))
+            best, score, close, fits = (np.concatenate(x) for x in zip(*model._judge(texts)))
             lang = np.where(lettered, np.array(model.languages, object)[best], UNKNOWN)
-            values = [pa.array(lang, pa.string()), pa.array(np.where(lettered, score, 0.0)), pa.array(close & lettered)]
+            values = [pa.array(lang, pa.string()), pa.array(np.where(lettered, score, 0.0)), pa.array(close & lettered), pa.array(fits & lettered)]
             return pa.StructArray.from_arrays(values, PREDICTED.names)
 
         return language(text)
 
     def recognises(self, text: Column) -> Column:
-        """Whether a text has a language; if none was learned, every text with a letter may have one."""
+        """Whether a text is in a learned language; if none was learned, every text with a letter may be."""
         if not self.languages:
             return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-        return self.predict(text)["lang"] != UNKNOWN
+        return self.predict(text)["fits"]
 
 
 def train(docs: DataFrame, *, text: str = "text", lang: str = "lang", rows_per_language: int = 3000) -> LanguageModel:

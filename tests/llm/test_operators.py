@@ -124,7 +124,10 @@ def test_languages_are_told_apart(spark):
     model = language_codes.train(docs)
     assert docs.where(model.predict(F.col("text"))["lang"] == F.col("lang")).count() == len(langs)
     found = _docs(spark, [None, "", "12 34"]).select(model.predict(F.col("text")).alias("p")).select("p.*").collect()
-    assert [tuple(r) for r in found] == [("und", 0.0, False)] * 3
+    assert [tuple(r) for r in found] == [("und", 0.0, False, False)] * 3
+    # Made-up texts that are in none of the languages.
+    strange = _docs(spark, ["kwk ffg tvk wjj " * 9, "Щука плывёт по реке", "ban dol mer ban"])
+    assert [r[0] for r in strange.select(model.recognises(F.col("text"))).collect()] == [False, False, True]
     none = language_codes.train(docs.limit(0))
     assert {r[0] for r in docs.select(none.predict(F.col("text"))["lang"]).collect()} == {"und"}
     code = language_codes.codewords(12).astype(int)
