@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.llm.scratch import new_folder, written
+from shelfwise.llm.scratch import lean, new_folder, written
 from shelfwise.llm.text_hashes import line_keys
 
 KEY = ["line_a", "line_b"]
@@ -129,7 +129,7 @@ def drop_common_lines(
     rank = [F.col("row")[keep_first_by].alias("rank")] if keep_first_by else []
     texts = docs.select(F.struct("*").alias("row")).select("row", *_text_key(whole, *rank))
     schema = _LINES + (f", rank {docs.schema[keep_first_by].dataType.simpleString()}" if keep_first_by else "")
-    lines = texts.select(whole.alias("text"), *TEXT, *rank).mapInArrow(_lines, schema)
+    lines = texts.select(whole.alias("text"), *TEXT, *rank).mapInArrow(lean(_lines), schema)
     lines = written(lines, os.path.join(folder, "lines"))
 
     runs = LineRuns(spark, folder, min_documents, fanout)

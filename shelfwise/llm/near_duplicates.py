@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from shelfwise.llm.components import component_of
 from shelfwise.llm.perfect_hash import mix
-from shelfwise.llm.scratch import new_folder, written
+from shelfwise.llm.scratch import lean, new_folder, written
 from shelfwise.llm.text_hashes import shingle_sets
 
 SKETCH = 128
@@ -228,7 +228,7 @@ def near_duplicates(
     part = percent / 100
     least = max(part - _SIGMAS * (part * (1 - part) / SKETCH) ** 0.5, 1 / SKETCH)
     chosen = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
-    sketched = kept(chosen.mapInArrow(_sketcher(shingle_words), _SKETCHED), "sketches")
+    sketched = kept(chosen.mapInArrow(lean(_sketcher(shingle_words)), _SKETCHED), "sketches")
     full = sketched.where((F.col("n_shingles") > 0) & F.col("key").isNotNull())
     classes = full.groupBy("set_a", "set_b").agg(
         F.min("key").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")

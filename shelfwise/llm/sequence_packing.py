@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.scratch import lean
 from shelfwise.llm.token_ids import binary_ids, text_encoder
 
 _SEQUENCES_PER_TASK = 1 << 40
@@ -150,6 +151,7 @@ def pack_documents(
                 ],
                 ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"],
             )
+        encoder.forget()
 
     chosen = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
-    return chosen.mapInArrow(pack, PACKED)
+    return chosen.mapInArrow(lean(pack), PACKED)

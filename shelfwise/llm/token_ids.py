@@ -67,6 +67,10 @@ class TextEncoder:
                     found[word] = raw[start:end]
         return found
 
+    def forget(self) -> None:
+        """Drop all remembered words, for a worker that goes on to other work."""
+        self._known, self._older = {}, {}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""
         return [ids for part in in_parts(texts, 1 << 17) for ids in self._encode(part)]
