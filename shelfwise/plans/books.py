@@ -13,14 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.catalogue import current_items, upsert_catalogue
-from shelfwise.operators.chapters import chapter_profile, redelivery_summary, unique_chapters
+from shelfwise.operators.catalogue import current_items, item_states, upsert_catalogue
+from shelfwise.operators.chapters import chapter_profile, first_deliveries, redelivery_summary, unique_chapters
 from shelfwise.operators.segment import segment_titles
 from shelfwise.operators.word_index import token_occurrences, word_category_counts, word_category_index
 from shelfwise.session import job_dir, read_table
-from shelfwise.sources.chapters import chapter_quarantine, chapter_records
+from shelfwise.sources.chapters import chapter_quarantine, chapter_records, parse_chapter_lines
 from shelfwise.sources.corpus import corpus_records
-from shelfwise.sources.items import item_field_count, item_quarantine, item_records, second_tag
+from shelfwise.sources.items import clean_tags, item_field_count, item_quarantine, item_records, second_tag
 from shelfwise.sources.text_sink import corpus_line, word_index_line, write_lines
 
 
@@ -70,6 +70,35 @@ def item_catalogue_upsert(spark: SparkSession, base_dir: str, out_dir: str | Non
     return upsert_catalogue(spark, item_records(lines), os.path.join(folder, "catalogue"))
 
 
+def book_tag_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags of current books without stray spaces, full-width commas and repeats, and the category they give.
+
+    Where ``category`` differs from ``old_category``, the tags as delivered hide or split it.
+    """
+    pieces = clean_tags(F.col("tags"))
+    return current_catalogue(spark, base_dir).select(
+        "gid",
+        F.col("category").alias("old_category"),
+        F.coalesce(F.get(pieces, 1), F.lit("")).alias("category"),
+        F.array_distinct(F.filter(pieces, lambda t: t != "")).alias("tags"),
+    )
+
+
+def item_catalogue_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past state of each book with the number of chapters that first arrived during it."""
+    states = item_states(item_records_parse(spark, base_dir))
+    chapters = parse_chapter_lines(first_deliveries(_chapters(spark, base_dir))).where("reason is null")
+    during = (F.col("first_arrived_at") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("first_arrived_at") < F.col("valid_to"))
+    )
+    # A long serial has many chapters but few states, so adaptive execution can split its partition.
+    arrived = chapters.select("gid", "first_arrived_at").join(states.select("gid", "valid_from", "valid_to"), "gid").where(during)
+    counts = arrived.groupBy("gid", "valid_from").agg(F.count("*").alias("n_chapters"))
+    return states.join(counts, ["gid", "valid_from"], "left").select(
+        "gid", "valid_from", "valid_to", "title", "category", "fee_flag", F.coalesce("n_chapters", F.lit(0)).alias("n_chapters")
+    )
+
+
 def chapter_records_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted chapter lines: book id, chapter number, keyword list and publish time."""
     return chapter_records(_chapters(spark, base_dir))

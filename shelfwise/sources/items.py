@@ -59,6 +59,11 @@ def second_tag(tags) -> F.Column:
     return F.coalesce(F.get(split_fields(tags, ","), 1), F.lit(""))
 
 
+def clean_tags(tags) -> F.Column:
+    """Pieces between ASCII or full-width commas, without Unicode white space at their ends; empty ones stay."""
+    return F.transform(F.split(tags, "[,\uFF0C]", -1), lambda t: F.regexp_replace(t, r"(?U)^\s+|\s+\z", ""))
+
+
 def updated_at(updated_text) -> F.Column:
     """Field 25 read as a UTC ``yyyy-MM-dd HH:mm:ss`` time, null when it does not parse."""
     return parse_utc_timestamp(updated_text)
