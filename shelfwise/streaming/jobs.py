@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.operators.catalogue import SnapshotTable, merge_item_versions, public_view
+from shelfwise.operators.catalogue import SnapshotTable, public_view, upsert_catalogue
 from shelfwise.operators.census_encode import encode_census
 from shelfwise.operators.held_out import clean_words, distinct_buckets
 from shelfwise.operators.nb import LabelledNB
@@ -99,12 +99,10 @@ def run_item_upsert(
     the same lines delivered twice, leaves it unchanged; an older version never
     replaces a newer one.
     """
-    table = SnapshotTable(spark, os.path.join(out_dir, "catalogue"))
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(item_quarantine(batch), os.path.join(out_dir, "quarantine"), batch_id)
-        table.write(merge_item_versions(table.latest(), item_records(batch)))
+        upsert_catalogue(spark, item_records(batch), os.path.join(out_dir, "catalogue"))
         batch.unpersist()
 
     q = (
@@ -119,7 +117,7 @@ def run_item_upsert(
 
 def item_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current catalogue table maintained by ``run_item_upsert``."""
-    latest = SnapshotTable(spark, os.path.join(out_dir, "catalogue")).latest()
+    latest = SnapshotTable(spark, os.path.join(out_dir, "catalogue", "items")).latest()
     if latest is None:
         raise FileNotFoundError(os.path.join(out_dir, "catalogue"))
     return public_view(latest)

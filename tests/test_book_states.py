@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import CODE_LISTS
 from shelfwise.functions.split import is_train
+from shelfwise.operators.catalogue import upsert_catalogue
 from shelfwise.plans import books, census
 
 T0 = dt.datetime(2026, 1, 1)
@@ -54,6 +55,20 @@ def test_history_counts_chapters_in_the_state_that_held(spark, tmp_path):
     assert last == {(r.gid, r.category) for r in books.current_catalogue(spark, str(tmp_path)).collect()}
 
 
+def test_merging_in_parts_counts_each_line_once(spark, tmp_path):
+    random.seed(8)
+    rows = [
+        (i, "f", T0 + dt.timedelta(hours=random.randrange(9)), _item(f"b{random.randrange(12)}", f"t{i}", "top,sea"))
+        for i in range(80)
+    ]
+    _write(spark, str(tmp_path), rows)
+    items = books.item_records_parse(spark, str(tmp_path))
+    for part in (items.where("line_id % 3 = 1"), items.where("line_id < 50"), items.where("line_id > 40"), items):
+        merged = upsert_catalogue(spark, part, str(tmp_path / "catalogue"))
+    expected = books.current_catalogue(spark, str(tmp_path)).select(merged.columns).collect()
+    assert sorted(merged.collect()) == sorted(expected) and len(expected) == 12
+
+
 def test_tags_are_cleaned_once_and_for_all(spark, tmp_path):
     tags = ["a,b", " a ，　b c , a", "a,,b", ",", "ACG", "x, ,acg,ACG,acg", "，，z"]
     _write(spark, str(tmp_path), [(i, "f", T0, _item(f"b{i}", "t", t)) for i, t in enumerate(tags)])
