@@ -195,6 +195,21 @@ def test_filter_cascade_is_exact(spark):
     assert universe.where(url_cascade.is_listed(filters, F.col("key")) != F.expr("hash(key) % 100 = 0")).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    random.seed(12)
+    copied = ["word " * random.randrange(1, 60) + str(i) for i in range(30)]
+    texts = [t for t in copied for _ in range(random.randrange(2, 40))] + [f"{i} " * 30 for i in range(600)]
+    rows = balanced_shards.assign_shards(_docs(spark, texts), 4).collect()
+    sizes, groups, shards = Counter(), Counter(), {}
+    for r in rows:
+        sizes[r.shard] += r.n_bytes
+        groups[texts[r.doc_id]] += r.n_bytes
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert all(len(s) == 1 for s in shards.values())
+    # Whole groups can't be balanced closer than their own size allows; the largest is a quarter of a shard.
+    assert max(sizes.values()) - min(sizes.values()) < max(groups.values()) / 4
+
+
 def test_shards_are_balanced_and_gapless(spark):
     texts = ODD[:-1] + ["copy of a text " * 5] * 300 + [f"text {i} " * (1 + i % 9) for i in range(500)]
     rows = balanced_shards.assign_shards(_docs(spark, texts), 4).collect()
