@@ -54,17 +54,25 @@ class LabelledLR:
         return cls(LogisticRegressionModel.load(os.path.join(folder, "model")), saved.labels, saved.width)
 
 
+def few_partitions(rows: DataFrame, gradient: int, most: int = 256) -> DataFrame:
+    """Deal ``rows`` to so few partitions that their gradients of ``gradient`` numbers fit in 128 MB together.
+
+    They are shuffled and added in every iteration. Four partitions are always allowed.
+    """
+    allowed = max(4, min(most, 2**24 // gradient))
+    return rows.repartition(allowed) if rows.rdd.getNumPartitions() > allowed else rows
+
+
 def fit_logistic(
     rows: DataFrame, width: int, max_iter: int = 100, tol: float = 1e-6, max_partitions: int = 256
 ) -> LabelledLR:
     """Fit on ``label, indices, values`` rows: no intercept, no penalty, multinomial for K > 2.
 
-    In every iteration each partition returns a dense gradient of K x ``width`` numbers, so rows that
-    lie in more than ``max_partitions`` are dealt anew to so many. All of them are learned from.
+    In every iteration each partition returns a dense gradient of K x ``width`` numbers, so the number
+    of partitions depends on the size of the model, not on that of the data. All rows are learned from.
     """
-    if rows.rdd.getNumPartitions() > max_partitions:
-        rows = rows.repartition(max_partitions)
     labels = sorted(r.label for r in rows.select("label").distinct().collect())
+    rows = few_partitions(rows, max(len(labels), 1) * width, max_partitions)
     lr = LogisticRegression(
         labelCol="class_rank",
         maxIter=max_iter,
@@ -74,7 +82,7 @@ def fit_logistic(
         fitIntercept=False,
         standardization=True,
         family="auto",
-        aggregationDepth=3,
+        aggregationDepth=2,
     )
     rank = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
     return LabelledLR(lr.fit(with_vectors(rows.withColumn("class_rank", rank), width)), labels, width)

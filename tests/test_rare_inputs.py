@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from shelfwise.operators.chapters import first_deliveries
-from shelfwise.operators.logistic import LabelledLR, fit_logistic
+from shelfwise.operators.logistic import LabelledLR, few_partitions, fit_logistic
 from shelfwise.operators.text_features import document_frequency, with_tfidf_weights
 from shelfwise.operators.word_stats import frequent_words
 from shelfwise.plans.books import item_catalogue_upsert
@@ -46,6 +46,13 @@ def test_any_number_can_be_a_label(spark, tmp_path):
         assert model.predict(rows).where("prediction = label").count() == 60
 
 
+def test_gradients_of_a_wide_model_stay_few_however_many_partitions_rows_have(spark):
+    rows = spark.range(1000, numPartitions=40)
+    wide, narrow = few_partitions(rows, 24 * 200_000), few_partitions(rows, 100)
+    assert (wide.rdd.getNumPartitions(), wide.distinct().count()) == (4, 1000)
+    assert narrow.rdd.getNumPartitions() == 40
+
+
 def test_tfidf_weights_by_hand(spark):
     rows = [(1, [0, 2], [2, 1]), (2, [2], [3]), (3, [], [])]
     tf = spark.createDataFrame(rows, "line_id long, buckets array<int>, counts array<int>")
