@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.split import is_train
 from shelfwise.functions.text import DEFAULT_WIDTH
-from shelfwise.operators.labels import attach_labels, label_dictionary
+from shelfwise.operators.held_out import distinct_buckets, held_out_accuracy, held_out_predictions
 from shelfwise.operators.logistic import LabelledLR, coefficient_rows, fit_logistic
 from shelfwise.operators.metrics import accuracy_by_label, confusion, split_accuracy
 from shelfwise.operators.nb import (
@@ -25,7 +25,7 @@ from shelfwise.operators.nb import (
     fit_nb,
     nb_parameters,
 )
-from shelfwise.operators.text_features import with_term_counts, with_words
+from shelfwise.operators.text_features import with_words
 from shelfwise.plans.books import corpus_rows
 from shelfwise.session import checkpoint_root, job_dir, read_table
 from shelfwise.sources.libsvm import labelled_rows, libsvm_quarantine, libsvm_records
@@ -176,28 +176,19 @@ def lr_model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def book_category_nb_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw item and chapter lines to hold-out accuracy in one plan, with no intermediate files.
+    """Raw item and chapter lines to hold-out accuracy in one run, with no intermediate files.
 
-    Corpus rows come from the corpus job; trainable rows are turned into presence
-    vectors, labelled alphabetically and split by chapter line id.
+    Trainable corpus rows are turned into presence vectors and split by chapter line id. The model
+    stays spread out as sums by bucket and category, so the driver never holds it.
     """
     corpus = corpus_rows(spark, base_dir).where((F.col("fee_flag") == "1") & (F.col("category") != ""))
-    rows = corpus.select(
-        F.col("chapter_line_id").alias("line_id"), "category", F.array_join("tokens", " ").alias("sentence")
+    words = with_words(corpus.withColumn("sentence", F.array_join("tokens", " ")))
+    in_training = is_train(F.col("chapter_line_id"))
+    rows = words.select(
+        F.lit(0).alias("model"), (~in_training).cast("int").alias("part"), F.col("chapter_line_id").alias("row"), "category",
+        in_training.alias("trains"), distinct_buckets(F.col("words"), WIDTH).alias("buckets"),
     )
-    tf = with_term_counts(with_words(rows))
-    labelled = attach_labels(tf, label_dictionary(rows))
-    vectors = labelled.select(
-        "line_id",
-        F.col("label").cast("double").alias("label"),
-        F.col("buckets").alias("indices"),
-        F.transform("buckets", lambda _: F.lit(1.0)).alias("values"),
-    )
-    # The corpus plan feeds several fitting and scoring jobs: cut it once in the
-    # shared checkpoint folder instead of recomputing the join for each.
+    # Sums and scores both start from the corpus: cut its plan once in the shared
+    # checkpoint folder instead of recomputing the join for each.
     checkpoint_root(spark)
-    vectors = vectors.checkpoint(eager=True)
-    flag = is_train(F.col("line_id"))
-    train, test = vectors.where(flag), vectors.where(~flag)
-    model = fit_nb(train, WIDTH)
-    return split_accuracy(train, model.predict(test))
+    return held_out_accuracy(held_out_predictions(rows.checkpoint(eager=True), WIDTH))

@@ -8,7 +8,8 @@ import random
 import pytest
 
 from shelfwise.functions.text import term_bucket
-from shelfwise.plans import selection
+from shelfwise.operators import held_out
+from shelfwise.plans import selection, training
 from tests.helpers import key_digest as _digest
 from tests.helpers import predicted
 
@@ -144,3 +145,19 @@ def test_nothing_to_learn_from(spark, tables, tmp_path):
     assert {tuple(r) for r in groups} == {(g, 0, 0, 0, None) for g in selection.FIELD_GROUPS}
     tuned = selection.book_nb_tuning(spark, str(tmp_path)).collect()
     assert len(tuned) == 9 and [(r.width, r.smoothing) for r in tuned if r.is_best] == [(20_000, 1.0)]
+
+
+def test_predictions_dont_depend_on_how_rows_are_grouped(spark, monkeypatch):
+    rows = [(0, i % 3, i, "ab"[i % 2], i % 5 > 0, [i % 2, 2 + i % 4] if i % 7 else []) for i in range(60)]
+    rows = spark.createDataFrame(rows, "model int, part int, row int, category string, trains boolean, buckets array<int>")
+    whole = {tuple(r) for r in held_out.held_out_predictions(rows).selectExpr("row", "n_train", "predicted[0]").collect()}
+    monkeypatch.setattr(held_out, "GROUP_BUCKETS", 10)
+    assert {tuple(r) for r in held_out.held_out_predictions(rows).selectExpr("row", "n_train", "predicted[0]").collect()} == whole
+    assert len(whole) == 60
+
+
+def test_a_corpus_without_rows_has_no_accuracy(spark, tables, tmp_path):
+    for name in ("book_lines", "chapter_lines", "segment_dict"):
+        table = spark.read.parquet(f"{tables}/{name}.parquet")
+        (table.limit(0) if name == "chapter_lines" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert tuple(training.book_category_nb_end_to_end(spark, str(tmp_path)).first()) == (0, 0, 0, None)
