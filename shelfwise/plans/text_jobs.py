@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from shelfwise.functions.split import is_train
 from shelfwise.functions.text import DEFAULT_WIDTH
 from shelfwise.operators.census_encode import N_FEATURES, dense_libsvm_text
+from shelfwise.operators.held_out import held_out_accuracy, held_out_predictions
 from shelfwise.operators.labels import attach_labels, label_dictionary
 from shelfwise.operators.metrics import split_accuracy
-from shelfwise.operators.nb import fit_nb
+from shelfwise.operators.nb import class_counts, feature_sums, fit_nb
 from shelfwise.operators.segment import segment_titles
 from shelfwise.operators.text_features import with_term_counts, with_words
-from shelfwise.session import job_dir
+from shelfwise.session import checkpoint_root, job_dir
 from shelfwise.sources.census import NUMERIC_COLUMNS, parse_census_lines
 from shelfwise.sources.chapters import chapter_records
 from shelfwise.sources.corpus import trainable_rows
@@ -49,6 +50,28 @@ def train_on_text(spark: SparkSession, vectors: str, width: int, out_dir: str) -
     return split_accuracy(train, model.predict(test))
 
 
+def train_on_presence(spark: SparkSession, vectors: str, width: int, out_dir: str) -> DataFrame:
+    """Like ``train_on_text`` for lines whose values are all 1 and whose labels are ids of a dictionary.
+
+    The model is saved as what scoring needs, training rows by label (``classes``) and by label and
+    0-based index (``sums``), so its size never burdens the driver.
+    """
+    lines = labelled_rows(_lines(spark, vectors))
+    in_training = is_train(F.col("line_id"))
+    rows = lines.select(
+        F.lit(0).alias("model"), (~in_training).cast("int").alias("part"), F.xxhash64("line_id").alias("row"),
+        F.lpad(F.col("label").cast("bigint").cast("string"), 10, "0").alias("category"),  # sorted like the numbers
+        in_training.alias("trains"), F.transform("indices", lambda i: i - 1).alias("buckets"),
+    )
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
+    ones = F.transform("buckets", lambda _: F.lit(1.0)).alias("values")
+    train = rows.where("trains").select(F.col("category").cast("double").alias("label"), F.col("buckets").alias("indices"), ones)
+    for name, table in {"classes": class_counts(train), "sums": feature_sums(train)}.items():
+        table.write.mode("overwrite").parquet(os.path.join(out_dir, "model", name))
+    return held_out_accuracy(held_out_predictions(rows, width))
+
+
 def _counted(result: DataFrame, **folders: str) -> DataFrame:
     """Put the number of lines in each folder before the columns of ``result``."""
     counts = [F.lit(result.sparkSession.read.text(path).count()).cast("bigint").alias(name) for name, path in folders.items()]
@@ -93,4 +116,4 @@ def book_jobs_from_text_files(
     corpus, vectors = (os.path.join(folder, name) for name in ("corpus_lines", "svm_lines"))
     write_text_corpus(_lines(spark, book_lines), _lines(spark, chapter_lines), dictionary, corpus)
     write_text_vectors(spark, corpus, vectors, os.path.join(folder, "labels"))
-    return _counted(train_on_text(spark, vectors, DEFAULT_WIDTH, folder), n_corpus=corpus, n_vectors=vectors)
+    return _counted(train_on_presence(spark, vectors, DEFAULT_WIDTH, folder), n_corpus=corpus, n_vectors=vectors)

@@ -100,6 +100,8 @@ def test_book_text_jobs_equal_brute_force(spark, tmp_path):
         paths = [_scattered(tmp_path / name / "items", items), _scattered(tmp_path / name / "chapters", texts, ["\r", "\r\n", "\n"])]
         found = book_jobs_from_text_files(spark, *paths, dictionary, out_dir=str(tmp_path / name / "out"))
         assert tuple(found.first()) == expected
+        saved = spark.read.parquet(str(tmp_path / name / "out" / "model" / "classes"))
+        assert sum(r.n_c for r in saved.collect()) == len(train)
 
 
 def test_census_text_job(spark, tmp_path):
