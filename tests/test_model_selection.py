@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -114,6 +115,17 @@ def test_field_groups(spark, books, tables, bucket):
     assert {tuple(r) for r in selection.book_field_group_accuracy(spark, tables).collect()} == expected
 
 
+def _shuffled_columns(rows, capsys):
+    """The columns of each exchange in the plan of ``rows``."""
+    capsys.readouterr()
+    rows.explain("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+
+
+def test_keywords_are_compared_without_moving_whole_lines(spark, tables, capsys):
+    assert [re.sub(r"#\d+", "", c) for c in _shuffled_columns(selection._keyword_buckets(spark, tables), capsys)] == ["gid, bucket"]
+
+
 def test_tuning(spark, bucket, tmp_path):
     random.seed(9)
     rows = []
