@@ -126,6 +126,16 @@ def test_keywords_are_compared_without_moving_whole_lines(spark, tables, capsys)
     assert [re.sub(r"#\d+", "", c) for c in _shuffled_columns(selection._keyword_buckets(spark, tables), capsys)] == ["gid, bucket"]
 
 
+def test_chapters_meet_their_books_as_numbers(spark, tables, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # join as with large tables
+    try:
+        moved = _shuffled_columns(selection.chapters_by_day(spark, tables), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any("keyword_buckets" in c for c in moved) and not any("keywords" in c for c in moved)
+
+
 def test_tuning(spark, bucket, tmp_path):
     random.seed(9)
     rows = []
