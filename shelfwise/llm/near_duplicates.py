@@ -3,15 +3,15 @@
 A document is the set of its word shingles, hashed once; its sketch is the ``SKETCH``
 smallest hashes. Documents with equal sets form a class, and one of each class goes on.
 
-* **Overlaps.** Inverted lists of the retained hashes bring documents together. Two similar
-  sketches share so many hashes that they meet in a list even if each document is entered only
-  under its rarest ones, which keeps the lists of common shingles short.
+* **Meetings.** A document is entered in lists, each under the smallest hashes that its set has in
+  a few random orders. Similar documents have all of them in common in some list, while others hardly
+  ever do, however many documents there are and however common a shingle is.
 * **Estimate.** For a pair, the smallest hashes of both sketches together are a sample of
   the union; the part of them found in both estimates the similarity.
 * **Check.** Pairs that may reach the threshold are compared on their full shingle sets.
 
-Lists are first joined as stars: all members are compared with one leader, the one with most
-hashes in common with others. A member that this leaves outside the largest component of a
+Lists are first joined as stars: all members are compared with one leader, the one that meets
+others in most lists. A member that this leaves outside the largest component of a
 list still has to meet the rest of the list. Documents that share hashes lie together in
 blocks, and such a member is sent to each block once and checked there against all of it, first
 by sketches and then, where these leave it likely, by full sets. So a group of n copies costs
@@ -20,12 +20,13 @@ about n comparisons, no pairs are written out but links, and only texts of likel
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,12 +37,12 @@ from shelfwise.llm.text_hashes import shingle_sets
 
 SKETCH = 128
 _BLOCK = 1024  # members of a block, about
-_SHARED = 8  # hashes that two similar documents have in common among their entries
-_LONG = 50  # shingles from which on a document and all similar to it have that many entries
-_ASKERS = 4096  # documents that meet a block in one task
+_LISTS = 75  # lists that a document is entered in, at most
+_APART = 1e-9  # the part of pairs at the threshold that may meet in no list
+_ASKERS = 1024  # documents that meet a block in one task
 _HASHES_AT_ONCE = 1000  # hashes of a long text looked up in a block together
 _SIGMAS = 6  # a pair at the threshold is missed if its sketches are this far off: 3 in 100 million
-_SKETCHED = "key bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
+_SKETCHED = "key bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>, lists array<bigint>"
 
 
 def _set_sums(values: np.ndarray, bounds: np.ndarray, seed: int) -> pa.Array:
@@ -51,7 +52,40 @@ def _set_sums(values: np.ndarray, bounds: np.ndarray, seed: int) -> pa.Array:
     return pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
 
 
-def _sketcher(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _orders(percent: int) -> tuple[int, int]:
+    """The number of lists and of random orders for each, as many orders as ``_LISTS`` allows.
+
+    Two sets have the same smallest hash in an order as often as their similarity says.
+    """
+    for orders in range(8, 0, -1):
+        apart = 1 - (percent / 100) ** orders
+        lists = math.ceil(math.log(_APART) / math.log(apart)) if apart else 1
+        if lists <= _LISTS:
+            break
+    return lists, orders
+
+
+def _list_names(values: np.ndarray, bounds: np.ndarray, lists: int, orders: int) -> pa.Array:
+    """For each set of hashes, the names of the lists it is entered in; an empty set is in none."""
+    full = np.diff(bounds) > 0
+    starts, low = bounds[:-1][full], values.astype(np.uint32)
+    factors = (mix(np.arange(1, lists * orders + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+    names = np.empty((len(starts), lists), np.uint64)
+    if len(starts):
+        moved = np.empty_like(low)
+        for i, own in enumerate(factors.reshape(lists, orders)):
+            name = np.full(len(starts), i, np.uint64)
+            for factor in own:
+                np.multiply(low, factor, out=moved)
+                name = mix(name ^ np.minimum.reduceat(moved, starts))
+            names[:, i] = name
+    ends = np.concatenate([[0], np.cumsum(full * lists)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names.ravel().view(np.int64)))
+
+
+def _sketcher(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    lists, orders = _orders(percent)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -67,8 +101,9 @@ def _sketcher(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                         _set_sums(values, bounds, 1),
                         _set_sums(values, bounds, 2),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(kept.view(np.int64))),
+                        _list_names(values, bounds, lists, orders),
                     ],
-                    ["key", "n_shingles", "set_a", "set_b", "sketch"],
+                    ["key", "n_shingles", "set_a", "set_b", "sketch", "lists"],
                 )
                 at += len(counts)
 
@@ -93,26 +128,15 @@ def _similar(size: int, percent: int) -> Callable[[Column, Column], Column]:
     return similar
 
 
-def _rare_entries(classes: DataFrame, percent: int, least: float) -> DataFrame:
-    """``hash``, ``node``, ``n_shingles`` and ``n_common`` for the rarest retained hashes of each class.
+def _entries(classes: DataFrame) -> DataFrame:
+    """``list``, ``node``, ``n_shingles`` and ``n_common`` for each class in a list with others.
 
-    Sketches of similar documents share at least ``shared`` hashes. So if each leaves out its
-    ``shared - m`` commonest hashes, both keep m in common: ``_SHARED``, or 1 for short documents.
-    Hashes that only one document has lead nowhere, but count as kept.
+    ``n_common`` is the number of such lists that the class is in.
     """
-    entries = classes.select("node", "n_shingles", F.explode("sketch").alias("hash"))
-    common = entries.groupBy("hash").agg(F.count("*").alias("documents")).where(F.col("documents") > 1)
-    found = F.sort_array(F.collect_list(F.struct("documents", "hash")))
-    rare = entries.join(common.hint("shuffle_hash"), "hash").groupBy("node", "n_shingles").agg(found.alias("found"))
-    # Up to this size a similar document's sketch is its whole set, too.
-    whole = F.col("n_shingles") <= SKETCH * percent // 100
-    shared = F.when(whole, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(int(SKETCH * least))
-    in_common = F.when(F.col("n_shingles") * 100 >= _LONG * percent, _SHARED).otherwise(1)
-    left = F.greatest(F.size("found") - shared + in_common, F.lit(0)).cast("int")
-    n_common = F.size("found").alias("n_common")
-    return rare.select("node", "n_shingles", n_common, F.explode(F.slice("found", 1, left)).alias("x")).select(
-        "x.hash", "node", "n_shingles", "n_common"
-    )
+    entries = classes.select("node", "n_shingles", F.explode("lists").alias("list"))
+    members, others = F.count("*").over(Window.partitionBy("list")), F.count("*").over(Window.partitionBy("node"))
+    met = entries.withColumn("members", members).where(F.col("members") > 1)
+    return met.select("list", "node", "n_shingles", others.alias("n_common"))
 
 
 Sets = tuple[np.ndarray, np.ndarray]  # the hashes of several sets one after another, and the sets' sizes
@@ -228,26 +252,25 @@ def near_duplicates(
     part = percent / 100
     least = max(part - _SIGMAS * (part * (1 - part) / SKETCH) ** 0.5, 1 / SKETCH)
     chosen = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
-    sketched = kept(chosen.mapInArrow(lean(_sketcher(shingle_words)), _SKETCHED), "sketches")
+    sketched = kept(chosen.mapInArrow(lean(_sketcher(shingle_words, percent)), _SKETCHED), "sketches")
     full = sketched.where((F.col("n_shingles") > 0) & F.col("key").isNotNull())
-    classes = full.groupBy("set_a", "set_b").agg(
-        F.min("key").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
-    )
-    classes = kept(classes, "classes")
-    entries = kept(_rare_entries(classes, percent, least), "entries")
+    classes = full.groupBy("set_a", "set_b")
+    node, n_shingles = F.min("key").alias("node"), F.first("n_shingles").alias("n_shingles")
+    entries = kept(_entries(classes.agg(node, n_shingles, F.first("lists").alias("lists"))), "entries")
     listed = kept(entries.select("node").distinct(), "listed")
-    sketches = kept(classes.join(listed, "node", "left_semi").select("node", "sketch"), "listed-sketches")
+    sketches = full.select(F.col("key").alias("node"), "sketch").join(listed, "node", "left_semi")
+    sketches = kept(sketches.dropDuplicates(["node"]), "listed-sketches")
 
-    def texts_of(nodes: DataFrame, name: str) -> DataFrame:
-        found = chosen.withColumnRenamed("key", "node").join(nodes.distinct(), "node", "left_semi")
-        return kept(found.dropDuplicates(["node"]), f"{name}-texts")
+    texts = chosen.withColumnRenamed("key", "node").join(listed, "node", "left_semi")
+    texts = kept(texts.dropDuplicates(["node"]), "listed-texts")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs ``a``, ``b`` that are similar, by estimate and then by their full sets."""
 
         def with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
             for side in ("a", "b"):
-                pairs = pairs.join(values.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+                own = values.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
+                pairs = pairs.join(own.hint("merge"), side)  # texts are too large to send to all machines
             return pairs
 
         union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
@@ -255,50 +278,48 @@ def near_duplicates(
         likely = kept(
             with_both(pairs, sketches, "sketch").where(shared >= least * F.size(union)).select("a", "b"), f"{name}-likely"
         )
-        texts = texts_of(likely.select(F.explode(F.array("a", "b")).alias("node")), name)
         same = _similar(shingle_words, percent)
         return kept(with_both(likely, texts, "text").where(same("text_a", "text_b")).select("a", "b"), f"{name}-links")
 
     fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    members = entries.select("hash", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), "n_common")
+    members = entries.select("list", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), "n_common")
     order = F.struct("n_common", F.xxhash64("a"), "a")
-    leaders = members.groupBy("hash").agg(F.max_by(F.struct("a", "n_a"), order).alias("leader"))
-    stars = members.join(leaders, "hash").select("a", "n_a", F.col("leader.a").alias("b"), F.col("leader.n_a").alias("n_b"))
+    leaders = members.groupBy("list").agg(F.max_by(F.struct("a", "n_a"), order).alias("leader"))
+    stars = members.join(leaders, "list").select("a", "n_a", F.col("leader.a").alias("b"), F.col("leader.n_a").alias("n_b"))
     links = confirmed(stars.where(fits & (F.col("a") != F.col("b"))).select("a", "b").distinct(), "star")
     joined = component_of(links)
 
-    nearby = entries.groupBy("node", "n_shingles").agg(F.min("hash").alias("near")).join(joined, "node", "left")
-    shelf = F.floor(F.col("near") / (2.0**64 * _BLOCK / max(listed.count(), 1)))
-    nearby = nearby.select("node", "n_shingles", F.coalesce("component", "node").alias("component"), shelf.alias("shelf"))
+    # Similar documents mostly have the same smallest hash.
+    shelf = F.floor(F.xxhash64(F.col("sketch")[0]) / (2.0**64 * _BLOCK / max(listed.count(), 1)))
+    nearby = sketches.select("node", shelf.alias("shelf")).join(joined, "node", "left")
+    nearby = nearby.select("node", F.coalesce("component", "node").alias("component"), "shelf")
     shelves = nearby.groupBy("shelf").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
     block = F.xxhash64("shelf", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block")
-    blocks = kept(nearby.join(shelves, "shelf").select("node", "n_shingles", "component", block), "blocks")
-    placed = kept(entries.select("hash", "node").join(blocks, "node"), "placed")
+    blocks = kept(nearby.join(shelves, "shelf").select("node", "component", block), "blocks")
+    placed = kept(entries.select("list", "node").join(blocks, "node"), "placed")
 
-    sizes = placed.groupBy("hash", "component").agg(F.count("*").alias("n"))
-    lists = sizes.groupBy("hash").agg(
+    sizes = placed.groupBy("list", "component").agg(F.count("*").alias("n"))
+    lists = sizes.groupBy("list").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")
     )
-    mixed = placed.join(lists.where(F.col("components") > 1), "hash")
-    met = mixed.groupBy("hash", F.col("block").alias("meets")).agg(
+    mixed = placed.join(lists.where(F.col("components") > 1), "list")
+    met = mixed.groupBy("list", F.col("block").alias("meets")).agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     )
-    outside = mixed.where(F.col("component") != F.col("largest")).drop("block", "largest", "components")
+    outside = mixed.where(F.col("component") != F.col("largest")).select("list", "node", "component")
     others = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
-    # In each list that two documents share, at least one of them asks; so one asks in half of them.
-    asks = outside.join(met, "hash").where(others).groupBy("node", "n_shingles", "component", "meets").count()
-    enough = F.col("count") >= F.when(F.col("n_shingles") >= _LONG, _SHARED // 2).otherwise(1)
-    askers = kept(asks.where(enough).select("node", "component", F.col("meets").alias("block")), "askers")
+    # Of two members in different components, at least one is outside the largest and asks.
+    asks = outside.join(met, "list").where(others)
+    askers = kept(asks.select("node", "component", F.col("meets").alias("block")).distinct(), "askers")
     role = "node bigint, component bigint, block bigint, asks boolean"
-    likely = kept(_meet(askers, blocks.drop("n_shingles"), sketches, _likely_in_block(least), role).distinct(), "rest-likely")
+    likely = kept(_meet(askers, blocks, sketches, _likely_in_block(least), role).distinct(), "rest-likely")
     askers, members = likely.where("asks"), likely.where("not asks")
-    texts = texts_of(likely.select("node"), "rest")
     rest = kept(_meet(askers, members, texts, _block_links(shingle_words, percent), "a bigint, b bigint"), "rest-links")
     links = links.unionByName(rest)
 
-    found = classes.select("set_a", "set_b", "node").join(component_of(links), "node", "left")
+    found = classes.agg(node).join(component_of(links), "node", "left")
     found = found.select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
-    judged = sketched.drop("sketch").join(found, ["set_a", "set_b"], "left")
+    judged = sketched.drop("sketch", "lists").join(found, ["set_a", "set_b"], "left")
     linked = (F.col("n_shingles") > 0) & F.col("key").isNotNull()
     component = F.when(linked, F.col("component_id")).otherwise(F.col("key"))
     return judged.select("key", "n_shingles", component.alias("component_id")).select(

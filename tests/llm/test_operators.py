@@ -274,3 +274,15 @@ def test_a_similar_pair_with_unlike_sketches_is_linked(spark):
     docs = _docs(spark, [" ".join(words[:800]), " ".join(words)])
     found = near_duplicates.near_duplicates(docs, shingle_words=1).collect()
     assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 0}
+
+
+def test_only_similar_sets_meet():
+    # Made-up sets of 60 hashes from the same 600, so each hash is common; every second one differs from the first in 6.
+    rng = np.random.default_rng(4)
+    drawn = [rng.permutation(600)[:66] for _ in range(500)]
+    hashes = rng.integers(0, 2**63, 600).astype(np.uint64)
+    values = np.concatenate([np.sort(hashes[part]) for d in drawn for part in (d[:60], d[6:])])
+    lists, orders = near_duplicates._orders(80)
+    names = near_duplicates._list_names(values, np.arange(1001) * 60, lists, orders).to_pylist()
+    assert all(set(a) & set(b) for a, b in zip(names[::2], names[1::2]))
+    assert sum(n > 1 for n in Counter(x for own in names[::2] for x in own).values()) < 10
