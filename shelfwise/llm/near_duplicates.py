@@ -11,11 +11,11 @@ smallest hashes. Documents with equal sets form a class, and one of each class g
 * **Check.** Pairs that may reach the threshold are compared on their full shingle sets.
 
 Lists are first joined as stars: all members are compared with one leader, the one that meets
-others in most lists. A member that this leaves outside the largest component of a
-list still has to meet the rest of the list. Documents that share hashes lie together in
-blocks, and such a member is sent to each block once and checked there against all of it, first
-by sketches and then, where these leave it likely, by full sets. So a group of n copies costs
-about n comparisons, no pairs are written out but links, and only texts of likely pairs move.
+others in most lists. Where this leaves a list in several components, members outside the largest
+look for documents that share one of their rarest shingles. Similar documents always do, and how
+many rarer shingles one of them has for itself limits how large the other can be. So a document
+with too much of its own meets nobody, however many others share the rest of its text. A group of
+n copies costs about n comparisons, and only texts of likely pairs move.
 """
 
 from __future__ import annotations
@@ -36,11 +36,9 @@ from shelfwise.llm.scratch import lean, new_folder, written
 from shelfwise.llm.text_hashes import shingle_sets
 
 SKETCH = 128
-_BLOCK = 1024  # members of a block, about
 _LISTS = 75  # lists that a document is entered in, at most
 _APART = 1e-9  # the part of pairs at the threshold that may meet in no list
-_ASKERS = 1024  # documents that meet a block in one task
-_HASHES_AT_ONCE = 1000  # hashes of a long text looked up in a block together
+_SIZE_CLASSES = 50  # classes of set sizes for each factor of e, so sizes in a class differ by 2 %
 _SIGMAS = 6  # a pair at the threshold is missed if its sketches are this far off: 3 in 100 million
 _SKETCHED = "key bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>, lists array<bigint>"
 
@@ -139,98 +137,46 @@ def _entries(classes: DataFrame) -> DataFrame:
     return met.select("list", "node", "n_shingles", others.alias("n_common"))
 
 
-Sets = tuple[np.ndarray, np.ndarray]  # the hashes of several sets one after another, and the sets' sizes
-
-
-def _sketches(table: pa.Table) -> Sets:
-    column = table["sketch"].combine_chunks()
-    return column.flatten().to_numpy().view(np.uint64), column.value_lengths().to_numpy()
-
-
-def _full_sets(size: int) -> Callable[[pa.Table], Sets]:
-    def sets(table: pa.Table) -> Sets:
-        parts = list(shingle_sets(table["text"].combine_chunks(), size))
-        return np.concatenate([v for v, _ in parts]), np.concatenate([np.diff(b) for _, b in parts])
+def _hashed_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for values, bounds in shingle_sets(batch["text"], size):
+                hashes = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch["node"].slice(at, len(hashes)), hashes], ["node", "hashes"])
+                at += len(hashes)
 
-    return sets
+    return hashed
 
 
-def _shared_hashes(askers: Sets, members: Sets) -> Iterator[np.ndarray]:
-    """For each asker, the number of its hashes that each member has."""
-    values, sizes = members
-    order = np.argsort(values, kind="stable")
-    holder = np.repeat(np.arange(len(sizes)), sizes)[order]
-    hashes, first, times = np.unique(values[order], return_index=True, return_counts=True)
-    asked, asked_sizes = askers
-    for end, n in zip(np.cumsum(asked_sizes), asked_sizes):
-        at = np.minimum(np.searchsorted(hashes, asked[end - n : end]), len(hashes) - 1)
-        at = at[hashes[at] == asked[end - n : end]]
-        shared = np.zeros(len(sizes), np.int64)
-        for part in np.split(at, np.arange(_HASHES_AT_ONCE, len(at), _HASHES_AT_ONCE)):
-            skip = np.repeat(first[part] - np.cumsum(times[part]) + times[part], times[part])
-            shared += np.bincount(holder[skip + np.arange(len(skip))], minlength=len(sizes))
-        yield shared
+def _rare_meetings(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that may be similar, where one of them ``asks``.
 
+    Each set is ordered from rare to common hashes. Two sets have nothing in common before their
+    first common hash, so at most what is ``left`` from there on. That gives the ``most`` hashes
+    that the other set can have if the two are similar. No similar pair is left out.
+    """
+    hashes = sets.select("node", F.explode("hashes").alias("hash"))
+    shared = hashes.groupBy("hash").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    common_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("hash"))
+    ordered = hashes.join(shared, "hash").select("node", "hash", F.row_number().over(common_first).alias("left"))
+    fewest = F.ceil(F.col("n_shingles") * percent / 100)
+    most = F.floor(F.col("left") * (100 + percent) / percent) - F.col("n_shingles")
+    first = ordered.join(nodes, "node").withColumn("fewest", fewest).withColumn("most", most).where("fewest <= most")
 
-def _likely_in_block(least: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The askers of a block that may be similar to a member of another component, and those members.
+    def size_class(n: str) -> Column:
+        return F.floor(F.log(n) * _SIZE_CLASSES)
 
-    All hashes that two sketches share are counted, so the estimate is never below that for a pair.
-    """
+    def side(name: str, sizes: Column) -> DataFrame:
+        own = [F.col(c).alias(f"{c}_{name}") for c in ("component", "n_shingles", "fewest", "most")]
+        return first.where("asks" if name == "a" else "true").select("hash", F.col("node").alias(name), *own, sizes.alias("sizes"))
 
-    def compare(askers: pa.Table, members: pa.Table) -> pa.Table:
-        asks, asked = np.zeros(len(askers), bool), np.zeros(len(members), bool)
-        if len(askers) and len(members):
-            own, others = _sketches(askers), _sketches(members)
-            components, component = members["component"].to_numpy(), askers["component"].to_numpy()
-            for i, shared in enumerate(_shared_hashes(own, others)):
-                union = np.minimum(own[1][i] + others[1] - shared, SKETCH)
-                likely = (shared >= least * union) & (components != component[i])
-                asks[i] = likely.any()
-                asked |= likely
-        found = [
-            table.filter(pa.array(chosen)).select(["node", "component", "block"]).append_column("asks", pa.array([role] * chosen.sum(), pa.bool_()))
-            for table, chosen, role in ((askers, asks, True), (members, asked, False))
-        ]
-        return pa.concat_tables(found)
-
-    return compare
-
-
-def _block_links(size: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Compare all ``askers`` with all ``members`` of a block on their full sets.
-
-    Gives each asker one link to each other component that it is similar to.
-    """
-    full_sets = _full_sets(size)
-
-    def compare(askers: pa.Table, members: pa.Table) -> pa.Table:
-        links: list[tuple[int, int]] = []
-        if len(askers) and len(members):
-            own, others = full_sets(askers), full_sets(members)
-            nodes, components = members["node"].to_numpy(), members["component"].to_numpy()
-            named = zip(askers["node"].to_pylist(), askers["component"].to_pylist(), own[1])
-            for (node, component, n), shared in zip(named, _shared_hashes(own, others)):
-                similar = (100 * shared >= percent * (others[1] + n - shared)) & (components != component)
-                _, one = np.unique(components[similar], return_index=True)
-                links += [(node, other) for other in nodes[similar][one].tolist()]
-        columns = list(zip(*links)) or [[], []]
-        return pa.table({"a": pa.array(columns[0], pa.int64()), "b": pa.array(columns[1], pa.int64())})
-
-    return compare
-
-
-def _meet(
-    askers: DataFrame, members: DataFrame, sets: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """``compare`` the askers of each block, some thousand in a task, with all members of the block."""
-    most = askers.groupBy("block").count().agg(F.max("count")).first()[0] or 0
-    parts = most // _ASKERS + 1
-    asking = askers.join(sets, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"))
-    asked = members.join(askers.select("block").distinct(), "block", "left_semi").join(sets, "node")
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    asked = asked.toDF(*asked.columns)  # columns of its own, as both sides come from the same tables
-    return asking.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(compare, schema)
+    asking = side("a", F.explode(F.sequence(size_class("fewest"), size_class("most"))))
+    fits = F.col("n_shingles_b").between(F.col("fewest_a"), F.col("most_a"))
+    fits &= F.col("n_shingles_a").between(F.col("fewest_b"), F.col("most_b"))
+    met = asking.join(side("b", size_class("n_shingles")), ["hash", "sizes"])
+    met = met.where(fits & (F.col("component_a") != F.col("component_b")))
+    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -289,32 +235,18 @@ def near_duplicates(
     links = confirmed(stars.where(fits & (F.col("a") != F.col("b"))).select("a", "b").distinct(), "star")
     joined = component_of(links)
 
-    # Similar documents mostly have the same smallest hash.
-    shelf = F.floor(F.xxhash64(F.col("sketch")[0]) / (2.0**64 * _BLOCK / max(listed.count(), 1)))
-    nearby = sketches.select("node", shelf.alias("shelf")).join(joined, "node", "left")
-    nearby = nearby.select("node", F.coalesce("component", "node").alias("component"), "shelf")
-    shelves = nearby.groupBy("shelf").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
-    block = F.xxhash64("shelf", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block")
-    blocks = kept(nearby.join(shelves, "shelf").select("node", "component", block), "blocks")
-    placed = kept(entries.select("list", "node").join(blocks, "node"), "placed")
-
-    sizes = placed.groupBy("list", "component").agg(F.count("*").alias("n"))
-    lists = sizes.groupBy("list").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")
-    )
-    mixed = placed.join(lists.where(F.col("components") > 1), "list")
-    met = mixed.groupBy("list", F.col("block").alias("meets")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    outside = mixed.where(F.col("component") != F.col("largest")).select("list", "node", "component")
-    others = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
-    # Of two members in different components, at least one is outside the largest and asks.
-    asks = outside.join(met, "list").where(others)
-    askers = kept(asks.select("node", "component", F.col("meets").alias("block")).distinct(), "askers")
-    role = "node bigint, component bigint, block bigint, asks boolean"
-    likely = kept(_meet(askers, blocks, sketches, _likely_in_block(least), role).distinct(), "rest-likely")
-    askers, members = likely.where("asks"), likely.where("not asks")
-    rest = kept(_meet(askers, members, texts, _block_links(shingle_words, percent), "a bigint, b bigint"), "rest-links")
+    components = listed.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = components.groupBy("component").agg(F.count("*").alias("n"))
+    ranked = components.join(sizes, "component").select("node", F.struct("n", "component").alias("rank"))
+    placed = kept(entries.select("list", "node", "n_shingles").join(ranked, "node"), "placed")
+    lists = placed.groupBy("list").agg(F.max("rank").alias("largest"), F.min("rank").alias("smallest"))
+    mixed = placed.join(lists.where(F.col("largest") != F.col("smallest")), "list")
+    # Of two members in different components, the one in the smaller component asks.
+    asks = F.max(F.col("rank") != F.col("largest")).alias("asks")
+    nodes = mixed.groupBy("node", "n_shingles", F.col("rank.component").alias("component")).agg(asks)
+    nodes = kept(nodes, "unsettled")
+    sets = texts.join(nodes, "node", "left_semi").mapInArrow(lean(_hashed_sets(shingle_words)), "node bigint, hashes array<bigint>")
+    rest = confirmed(kept(_rare_meetings(nodes, kept(sets, "unsettled-sets"), percent), "rest"), "rest")
     links = links.unionByName(rest)
 
     found = classes.agg(node).join(component_of(links), "node", "left")

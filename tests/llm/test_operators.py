@@ -286,3 +286,26 @@ def test_only_similar_sets_meet():
     names = near_duplicates._list_names(values, np.arange(1001) * 60, lists, orders).to_pylist()
     assert all(set(a) & set(b) for a, b in zip(names[::2], names[1::2]))
     assert sum(n > 1 for n in Counter(x for own in names[::2] for x in own).values()) < 10
+
+
+def test_copies_with_much_of_their_own_meet_only_similar_ones(spark):
+    # Made-up sets of about 100 hashes: copies of one text, each with some hashes of its own instead.
+    rng = np.random.default_rng(6)
+
+    def copies(changed: int, n: int) -> list[set[int]]:
+        return [set(range(100 - changed)) | set(rng.integers(1000, 2**62, changed).tolist()) for _ in range(n)]
+
+    group, apart = copies(2, 300), copies(25, 300)
+    apart += [(own - {min(own)}) | {-i} for i, own in enumerate(apart[:20], 1)]
+    sets = group + apart
+    rows = [(i, 0 if i < len(group) else i, len(own), i >= len(group)) for i, own in enumerate(sets)]
+    nodes = spark.createDataFrame(rows, "node long, component long, n_shingles long, asks boolean")
+    hashes = spark.createDataFrame([(i, sorted(own)) for i, own in enumerate(sets)], "node long, hashes array<long>")
+    met = {(r.a, r.b) for r in near_duplicates._rare_meetings(nodes, hashes, 80).collect()}
+    similar = {
+        (i, j)
+        for i in range(len(group), len(sets))
+        for j in range(i)
+        if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])
+    }
+    assert len(similar) == 20 and met == similar
